@@ -227,3 +227,8 @@ LEFT JOIN f ON f.study_uid = e.study_uid
 LEFT JOIN r ON r.study_uid = e.study_uid
 LEFT JOIN sz ON sz.study_uid = e.study_uid
 """
+
+# The study-to-accession dimension after all key export files are applied.
+STUDY_KEY_UPSERT_SQL = f"""
+SELECT study_uid, accession_number FROM ({LATEST_ACCESSION_PER_STUDY_SQL}) k
+"""
