@@ -8,13 +8,12 @@ piece, so multi-kilobyte hex dumps are never split into thousands of tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: space, tab, newline, carriage return, form
-# feed and vertical tab.
-_EDGE_SPACE = r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$"
-_TRAILING_SPACE = r"[ \t\n\r\f\u000B]+$"
+# White space removed at the ends of a line: space, tab, newline, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # A valid log time: yyyy-MM-dd HH:mm:ss with an optional '.' or ',' fraction of
 # one to six digits.
@@ -23,12 +22,12 @@ TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([.,]\d{1,6})?$"
 
 def strip(col: Column) -> Column:
     """Remove white space at both ends of a string."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def rstrip(col: Column) -> Column:
     """Remove white space at the end of a string."""
-    return F.regexp_replace(col, _TRAILING_SPACE, "")
+    return F.call_function("rtrim", F.lit(WHITE_SPACE), col)
 
 
 def parse_time(text: Column) -> Column:
@@ -70,11 +69,23 @@ def message(tokens: Column) -> Column:
     return F.get(tokens, 4)
 
 
-def with_tokens(df, line_col: str = "line"):
-    """Add ``tokens``, ``ntokens`` and ``time`` columns for a line column."""
-    return (df.withColumn("tokens", tokenize(F.col(line_col)))
-              .withColumn("ntokens", F.size("tokens"))
-              .withColumn("time", line_time(F.col("tokens"))))
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expression for every reference, so an expensive expression (a regular
+    expression over a long line) that several predicates use would be
+    evaluated once per reference.  Producing the columns from a one-element
+    generator (``inline``) stops that substitution: predicates on them stay
+    above the generator and read the computed values.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def with_tokens(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``tokens``, ``ntokens`` and ``time`` columns for a line column, each computed once."""
+    t = evaluate_once(df, tokens=tokenize(F.col(line_col)))
+    return evaluate_once(t, ntokens=F.size("tokens"), time=line_time(F.col("tokens")))
 
 
 def minutes_between(start: Column, end: Column) -> Column:

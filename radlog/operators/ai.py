@@ -77,8 +77,8 @@ def ai_events_raw(lines: DataFrame) -> DataFrame:
 
 
 def ai_events(lines: DataFrame) -> DataFrame:
-    """Stage events, one per distinct (log_file, line_no)."""
-    return ai_events_raw(lines).dropDuplicates(["log_file", "line_no"])
+    """Stage events, one per distinct (log_file, line_no) (copies of a line parse equal)."""
+    return ai_events_raw(lines).distinct()
 
 
 def ai_log_rejects(lines: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def ai_log_rejects(lines: DataFrame) -> DataFrame:
                      F.lit("bad_module")))
     return (p.select("log_file", "line_no", "line", reason.alias("reason"))
              .filter(F.col("reason").isNotNull())
-             .dropDuplicates(["log_file", "line_no"]))
+             .distinct())
 
 
 def with_durations(df: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def ai_failure_details(lines: DataFrame) -> DataFrame:
     p = (parsed_lines(worker_lines(lines))
          .select("log_file", "line_no", "line", "time", "parsable", "level", "message",
                  "accession", "series_no")
-         .dropDuplicates(["log_file", "line_no"]))
+         .distinct())
     p = with_last_marker(p, "log_file", "line_no", F.col("parsable"), "owner")
     errors = p.filter(F.col("parsable") & F.col("accession").isNotNull() & (F.col("level") == "ERROR"))
     tails = (p.filter(~F.col("parsable") & F.col("owner").isNotNull())

@@ -42,9 +42,8 @@ def store_candidates(lines: DataFrame) -> DataFrame:
     """
     cand = lines.filter(F.col("line").contains(STORE))
     cand = L.with_tokens(cand).filter(F.col("ntokens") >= 4)
-    return (cand.withColumn("module", L.module(F.col("tokens")))
-                .withColumn("level", L.level(F.col("tokens")))
-                .withColumn("message", L.strip(L.message(F.col("tokens")))))
+    return L.evaluate_once(cand, module=L.module(F.col("tokens")), level=L.level(F.col("tokens")),
+                           message=L.strip(L.message(F.col("tokens"))))
 
 
 def _payload_fields(message):
@@ -86,10 +85,11 @@ def store_events(lines: DataFrame, prefix: str = RECEIVER_PREFIX) -> DataFrame:
     """One store event per distinct ``(log_file, line_no)``.
 
     Rows that share ``(log_file, line_no)`` are copies made by the log shipper,
-    so keeping any one of them is exact.  The de-duplication runs after parsing
-    and filtering, on compact parsed rows, with a map-side partial aggregate.
+    so their parsed events are equal and ``distinct`` keeps exactly one.  It
+    runs after parsing and filtering, on compact parsed rows, as a hash
+    aggregate with a map-side partial step.
     """
-    return store_events_raw(lines, prefix).dropDuplicates(["log_file", "line_no"])
+    return store_events_raw(lines, prefix).distinct()
 
 
 def store_rejects(lines: DataFrame, prefix: str = RECEIVER_PREFIX) -> DataFrame:
@@ -104,7 +104,7 @@ def store_rejects(lines: DataFrame, prefix: str = RECEIVER_PREFIX) -> DataFrame:
                      F.lit("no_payload")))
     return (cand.select("log_file", "line_no", "line", reason.alias("reason"))
                 .filter(F.col("reason").isNotNull())
-                .dropDuplicates(["log_file", "line_no"]))
+                .distinct())
 
 
 def log_file_summary(lines: DataFrame, prefix: str = RECEIVER_PREFIX) -> DataFrame:

@@ -34,17 +34,32 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has task slots.
+
+    A large table arrives in many files and row groups, so its scan is already
+    split across executors and this is a no-op.  A table stored as a single
+    row group is read by one task; it is then redistributed round-robin so
+    that the per-line parsing after the scan runs in parallel.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Read table ``name`` from ``folder``, keeping only ``columns`` if given.
 
     Timestamps are read as wall-clock ``timestamp_ntz`` values, as the logs
-    carry no zone.
+    carry no zone.  Only the selected columns are read (and, for a scan with
+    fewer splits than task slots, redistributed).
     """
     df = spark.read.parquet(table_path(folder, name))
     wanted = columns or tuple(f.split()[0] for f in SCHEMAS[name].split(", "))
     types = dict(f.split(" ", 1) for f in SCHEMAS[name].split(", "))
-    return df.select(*[df[c].cast(types[c]).alias(c) if types[c] == "timestamp_ntz" else df[c]
-                       for c in wanted])
+    return spread(df.select(*[df[c].cast(types[c]).alias(c) if types[c] == "timestamp_ntz" else df[c]
+                              for c in wanted]))
 
 
 def server_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
