@@ -168,3 +168,11 @@ SELECT log_file, starts_with(log_file, 'dicom_server_log_') AS selected,
        date_diff('microsecond', max(time), max(collected_at)) / 6e7 AS collect_delay_minutes
 FROM l GROUP BY log_file
 """
+
+# Store events and distinct instances per five-minute window of event time.
+WINDOWED_STORE_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, time) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS store_events, count(DISTINCT instance_uid) AS instances
+FROM ({STORE_EVENTS_SQL}) e GROUP BY 1
+"""

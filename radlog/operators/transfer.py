@@ -37,17 +37,20 @@ def _keyed(events: DataFrame) -> DataFrame:
     return events.filter(F.col("study_uid").isNotNull() & F.col("series_uid").isNotNull())
 
 
-def transfer_report(events: DataFrame) -> DataFrame:
-    """Per (accession, study, series): transfer minutes, instance counts and bounds.
+def instance_receipts(events: DataFrame) -> DataFrame:
+    """Events reduced to distinct (study, series, instance, accession) with first and last time.
 
-    ``events`` may contain repeated lines; the report does not change.  A NULL
-    accession is a key value of its own, so a series logged with and without an
-    accession yields two rows with the same metrics.  The inner joins drop
-    nothing, since every key comes from the same events as the metrics.
+    This is the state the transfer report needs: the report of any set of
+    receipts equals the report of the events they came from, and receipts of
+    different batches can simply be unioned.
     """
-    receipts = (_keyed(events)
-                .groupBy("study_uid", "series_uid", "instance_uid", "accession")
-                .agg(F.min("time").alias("lo"), F.max("time").alias("hi")))
+    return (_keyed(events)
+            .groupBy("study_uid", "series_uid", "instance_uid", "accession")
+            .agg(F.min("time").alias("lo"), F.max("time").alias("hi")))
+
+
+def transfer_report_from_receipts(receipts: DataFrame) -> DataFrame:
+    """The transfer report from instance receipts (duplicates across batches allowed)."""
     keys = receipts.select("accession", "study_uid", "series_uid").distinct()
     series = (receipts.groupBy("study_uid", "series_uid")
               .agg(F.min("lo").alias("series_start_time"),
@@ -67,6 +70,17 @@ def transfer_report(events: DataFrame) -> DataFrame:
     )
 
 
+def transfer_report(events: DataFrame) -> DataFrame:
+    """Per (accession, study, series): transfer minutes, instance counts and bounds.
+
+    ``events`` may contain repeated lines; the report does not change.  A NULL
+    accession is a key value of its own, so a series logged with and without an
+    accession yields two rows with the same metrics.  The inner joins drop
+    nothing, since every key comes from the same receipts as the metrics.
+    """
+    return transfer_report_from_receipts(instance_receipts(events))
+
+
 def study_transfer_summary(events: DataFrame) -> DataFrame:
     """One row per study: bounds, minutes, distinct instances, events, series, accessions.
 
