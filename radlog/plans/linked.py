@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radlog.operators import ai as AI
+from radlog.operators import anomaly as AN
 from radlog.operators import archive as AR
 from radlog.operators import graph as G
 from radlog.operators import keys as K
@@ -162,3 +163,23 @@ def end_to_end_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 
 def unprocessed_accessions(spark: SparkSession, folder: str) -> DataFrame:
     return LK.unprocessed_accessions(_events(spark, folder), _ai_report(spark, folder))
+
+
+def transfer_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Series whose transfer is unusually slow or sparse for their institution and receiver node."""
+    return AN.transfer_anomalies(_events(spark, folder), _facts(spark, folder))
+
+
+def run_enrichment(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write enriched store events, missing artifacts, series log locations and the key table.
+
+    The study key table is loaded and written next to the others for reference;
+    the enrichment takes accessions from the trees and the logs, not from it.
+    """
+    from radlog.plans import series_logs
+    events = enriched_store_events(spark, folder)
+    sinks.write_parquet(events, f"{output}/enriched_store_events")
+    sinks.write_csv(missing_artifacts(spark, folder), f"{output}/missing_artifacts")
+    sinks.write_csv(series_logs.series_log_locations(spark, folder), f"{output}/series_log_locations")
+    sinks.write_parquet(latest_accession_per_study(spark, folder), f"{output}/study_keys")
+    return events
