@@ -96,11 +96,11 @@ def running_instance_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_store_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store events with tree facts, running instance total and archive size."""
-    raw = _raw_events(spark, folder)
+    events = _events(spark, folder)
     facts = _facts(spark, folder)
-    running = LK.running_instance_total(raw, facts)
+    running = LK.running_instance_total(events, facts)
     sizes = LK.study_archive_size(_archive(spark, folder))
-    return LK.enriched_store_events(_events(spark, folder), facts, running, sizes)
+    return LK.enriched_store_events(events, facts, running, sizes)
 
 
 def missing_artifacts(spark: SparkSession, folder: str) -> DataFrame:
