@@ -98,8 +98,8 @@ FROM o LEFT JOIN tb ON tb.log_file = o.log_file AND tb.owner = o.line_no
 WHERE o.parsable AND o.accession IS NOT NULL AND o.level = 'ERROR'
 """
 
-# Latest value of a per-job attribute: the model after 'Loading model ', or N of 'Found N instances'.
-_JOB_MODELS = f"""
+# Each job's model: the text after 'Loading model ' on its latest such line.
+JOB_MODELS_SQL = f"""
 SELECT accession, series_no, model FROM (
   SELECT accession, series_no, substr(message, instr(message, 'Loading model ') + 14) AS model,
          row_number() OVER (PARTITION BY accession, series_no
@@ -108,7 +108,8 @@ SELECT accession, series_no, model FROM (
   WHERE parsable AND accession IS NOT NULL AND contains(message, 'Loading model '))
 WHERE rn = 1
 """
-_JOB_INSTANCES = f"""
+# Each job's instance count: N of its latest 'Found N instances' line.
+JOB_INSTANCES_SQL = f"""
 SELECT accession, series_no, CAST(regexp_extract(message, '^Found ([0-9]+) instances$', 1) AS DOUBLE) AS instances
 FROM (SELECT *, row_number() OVER (PARTITION BY accession, series_no
                                    ORDER BY time DESC, log_file DESC, line_no DESC) AS rn
@@ -120,7 +121,7 @@ WHERE rn = 1
 # Jobs, ended runs and mean processing minutes per AI model.
 AI_MODEL_SUMMARY_SQL = f"""
 SELECT m.model, count(*) AS jobs, count(r.pipeline_end) AS ended, avg(r.pipeline_time) AS avg_pipeline_minutes
-FROM ({AI_TIMING_REPORT_SQL}) r LEFT JOIN ({_JOB_MODELS}) m USING (accession, series_no)
+FROM ({AI_TIMING_REPORT_SQL}) r LEFT JOIN ({JOB_MODELS_SQL}) m USING (accession, series_no)
 GROUP BY m.model
 """
 
@@ -132,8 +133,8 @@ SELECT m.model, count(*) AS jobs, regr_intercept(r.pipeline_time, i.instances) A
             THEN power(covar_pop(i.instances, r.pipeline_time), 2) / (var_pop(i.instances) * var_pop(r.pipeline_time))
        END AS r2
 FROM ({AI_TIMING_REPORT_SQL}) r
-JOIN ({_JOB_INSTANCES}) i USING (accession, series_no)
-LEFT JOIN ({_JOB_MODELS}) m USING (accession, series_no)
+JOIN ({JOB_INSTANCES_SQL}) i USING (accession, series_no)
+LEFT JOIN ({JOB_MODELS_SQL}) m USING (accession, series_no)
 WHERE r.pipeline_time > 0
 GROUP BY m.model HAVING count(*) >= 2 AND count(DISTINCT i.instances) >= 2
 """

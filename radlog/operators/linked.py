@@ -164,3 +164,30 @@ def unprocessed_accessions(events: DataFrame, report: DataFrame) -> DataFrame:
            .agg(F.count_distinct("study_uid").alias("studies"), F.count("*").alias("store_events"),
                 F.max("time").alias("last_store_time")))
     return acc.join(report.select("accession").distinct(), "accession", "left_anti")
+
+
+def receiver_node_load(events: DataFrame) -> DataFrame:
+    """Per receiver node (from the log file name) and clock hour: events, studies, instances.
+
+    ``events`` must be de-duplicated.  Instances are distinct non-NULL
+    (study, series, instance) triples.
+    """
+    node = F.regexp_extract(F.col("log_file"), r"_([^_]+?)(\.log)?$", 1)
+    return (events.select(node.alias("node"), F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"),
+                          "study_uid", "series_uid", "instance_uid")
+            .groupBy("node", "hour")
+            .agg(F.count("*").alias("store_events"),
+                 F.count_distinct("study_uid").alias("studies"),
+                 F.count_distinct("study_uid", "series_uid", "instance_uid").alias("instances")))
+
+
+def turnaround_by_model(turnaround: DataFrame, models: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per AI model (NULL its own group): processed series, those with a turnaround,
+    approximate median and 90th percentile, and the longest turnaround in minutes."""
+    return (turnaround.join(models, ["accession", "series_no"], "left")
+            .groupBy("model")
+            .agg(F.count("*").alias("series"), F.count("turnaround_minutes").alias("with_turnaround"),
+                 F.percentile_approx("turnaround_minutes", [0.5, 0.9], accuracy).alias("_p"),
+                 F.max("turnaround_minutes").alias("max_minutes"))
+            .select("model", "series", "with_turnaround", F.get("_p", 0).alias("p50_minutes"),
+                    F.get("_p", 1).alias("p90_minutes"), "max_minutes"))

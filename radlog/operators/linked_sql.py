@@ -5,7 +5,7 @@ Tree documents are read with DuckDB's JSON functions; ``value(T)`` is
 jobs with these statements over the same Parquet files.
 """
 
-from radlog.operators.ai_sql import AI_TIMING_REPORT_SQL
+from radlog.operators.ai_sql import JOB_MODELS_SQL, AI_TIMING_REPORT_SQL
 from radlog.operators.receiver_sql import STORE_EVENTS_SQL, STUDY_TRANSFER_SUMMARY_SQL, TRANSFER_REPORT_SQL
 
 # Documents that are valid JSON objects with a StudyList array.
@@ -232,3 +232,12 @@ LEFT JOIN sz ON sz.study_uid = e.study_uid
 STUDY_KEY_UPSERT_SQL = f"""
 SELECT study_uid, accession_number FROM ({LATEST_ACCESSION_PER_STUDY_SQL}) k
 """
+
+# Hourly store events, studies and instance triples per receiver node.
+RECEIVER_NODE_LOAD_SQL = f"""
+SELECT regexp_extract(log_file, '_([^_]+?)(\\.log)?$', 1) AS node, date_trunc('hour', time) AS hour,
+       count(*) AS store_events, count(DISTINCT study_uid) AS studies,
+       count(DISTINCT CASE WHEN study_uid IS NOT NULL AND series_uid IS NOT NULL AND instance_uid IS NOT NULL
+                           THEN (study_uid, series_uid, instance_uid) END) AS instances
+FROM ({STORE_EVENTS_SQL}) e GROUP BY 1, 2
+"""

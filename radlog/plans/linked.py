@@ -183,3 +183,15 @@ def run_enrichment(spark: SparkSession, folder: str, output: str) -> DataFrame:
     sinks.write_csv(series_logs.series_log_locations(spark, folder), f"{output}/series_log_locations")
     sinks.write_parquet(latest_accession_per_study(spark, folder), f"{output}/study_keys")
     return events
+
+
+def receiver_node_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly store events, studies and instances per receiver node."""
+    return LK.receiver_node_load(_events(spark, folder))
+
+
+def turnaround_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of end-to-end turnaround minutes per AI model."""
+    lines = ai_lines(spark, folder, *_LINE_COLS)
+    turnaround = LK.end_to_end_turnaround(_raw_events(spark, folder), _ai_report(spark, folder))
+    return LK.turnaround_by_model(turnaround, AI.job_models(lines))

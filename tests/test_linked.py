@@ -29,6 +29,7 @@ CASES = [
     ("end_to_end_turnaround", J.end_to_end_turnaround, Q.END_TO_END_TURNAROUND_SQL),
     ("unprocessed_accessions", J.unprocessed_accessions, Q.UNPROCESSED_ACCESSIONS_SQL),
     ("enriched_store_events", J.enriched_store_events, Q.ENRICHED_STORE_EVENTS_SQL),
+    ("receiver_node_load", J.receiver_node_load, Q.RECEIVER_NODE_LOAD_SQL),
 ]
 
 
@@ -78,3 +79,29 @@ def test_components_match_union_find(spark, request, which):
            for r in J.accession_study_components(spark, folder).collect()}
     assert got == want
     assert any(v[1] > 1 for v in want.values()) or len(want) > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_turnaround_by_model_ranks(spark, request, which):
+    import math
+    folder = request.getfixturevalue(which)
+    turn = duckdb_rows(folder, Q.END_TO_END_TURNAROUND_SQL)
+    models = duckdb_rows(folder, f"SELECT accession, series_no, model FROM ({Q.JOB_MODELS_SQL}) m")
+    joined = turn.merge(models, on=["accession", "series_no"], how="left")
+    got = {r["model"]: r for r in J.turnaround_by_model(spark, folder).collect()}
+    groups = {}
+    for model, v in zip(joined["model"], joined["turnaround_minutes"]):
+        key = model if isinstance(model, str) else None
+        groups.setdefault(key, []).append(v)
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        xs = sorted(v for v in vals if v == v and v is not None)
+        row = got[key]
+        assert row["series"] == len(vals) and row["with_turnaround"] == len(xs)
+        if not xs:
+            assert row["p50_minutes"] is None
+            continue
+        assert abs(row["max_minutes"] - xs[-1]) < 1e-9
+        for q, col in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
+            ranks = [i + 1 for i, v in enumerate(xs) if abs(v - row[col]) < 1e-9]
+            assert min(abs(r - math.ceil(q * len(xs))) for r in ranks) <= math.ceil(0.01 * len(xs))
