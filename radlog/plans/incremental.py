@@ -28,6 +28,9 @@ from radlog.session import new_work_dir
 from radlog.sources import publish as P
 from radlog.sources.tables import ai_lines, server_lines, study_keys
 
+# Largest number of log files in one batch for which the key scan is narrowed by file name.
+MAX_PRUNED_FILES = 10000
+
 # The collection instant that separates the first batch from the second in the bundled jobs.
 SECOND_BATCH_FROM = dt.datetime(2026, 4, 16, 0, 0, 0)
 
@@ -58,13 +61,20 @@ def merge_store_events(spark: SparkSession, lines: DataFrame, root: str, batch:
 
     Keys already in the table are left unchanged; new keys are appended as part
     ``part=<batch>``.  Returns False when the batch was already merged.
+
+    Parts are written sorted by (log_file, line_no), and the existing keys are
+    read only for the log files the batch touches (a short list), so Parquet
+    row-group statistics skip the rest of the table.
     """
     target = f"{root}/part={batch}"
     if P.is_published(spark, target):
         return False
     events = S.store_events(lines).select(*S.EVENT_COLUMNS)
     existing = read_parts(spark, root, _EVENT_SCHEMA).select("log_file", "line_no")
-    new = events.join(existing, ["log_file", "line_no"], "left_anti")
+    files = [r["log_file"] for r in events.select("log_file").distinct().limit(MAX_PRUNED_FILES + 1).collect()]
+    if len(files) <= MAX_PRUNED_FILES:
+        existing = existing.filter(F.col("log_file").isin(files))
+    new = events.join(existing, ["log_file", "line_no"], "left_anti").sortWithinPartitions("log_file", "line_no")
     return P.publish(spark, new, target)
 
 
