@@ -1,10 +1,10 @@
 """Reports that link receiver events with study trees, the key export, the archive and AI logs.
 
 Study-level facts (tree facts, folder sizes, running totals) have one row per
-study and are joined to events on ``study_uid``.  Adaptive execution decides
-at run time, from the measured size of each side, whether to broadcast the
-study-level side or to shuffle both, and splits skewed partitions of a very
-busy study (``spark.sql.adaptive.skewJoin.enabled``).
+study.  Most reports aggregate events per study before joining; where every
+event is joined to its study's facts, the events of very busy studies are
+salted over many tasks, and adaptive execution decides from measured sizes
+whether to broadcast the study-level side.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlog.functions.logline import minutes_between
+from radlog.operators.skew import salted_join
 from radlog.operators import trees as TR
 
 
@@ -118,14 +119,15 @@ def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFram
     """Store events with tree facts, the running instance total and the study's archive size.
 
     The three study-level tables are combined first (one row per study), so
-    events take part in a single join.  The tree's accession replaces the
-    event's when the study has a tree row.
+    events take part in a single join, in which the events of very busy
+    studies are salted over many tasks (:func:`radlog.operators.skew.salted_join`).
+    The tree's accession replaces the event's when the study has a tree row.
     """
     study = (facts.select("study_uid", F.col("accession").alias("tree_accession"), "cpt", "institution",
                           "ninstances", F.lit(True).alias("has_tree"))
              .join(running.select("study_uid", "ninstances_running"), "study_uid", "left")
              .join(sizes, "study_uid", "full"))
-    return (events.join(study, "study_uid", "left")
+    return (salted_join(events, study, "study_uid", ["log_file", "line_no"], "left")
             .select("log_file", "line_no", "time", "module", "level", "study_uid", "series_uid",
                     "instance_uid",
                     F.when(F.col("has_tree"), F.col("tree_accession")).otherwise(F.col("accession"))

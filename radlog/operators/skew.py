@@ -1,0 +1,53 @@
+"""Joins of a large, possibly skewed table to a table with one row per key.
+
+Store events are joined to study-level facts on ``study_uid``, and one study
+(a QA phantom sent all the time) can hold a large share of all events.  A hash
+join would put that study's events in one task.  :func:`salted_join` finds the
+hot keys first -- keys holding more than ``hot_share`` of the rows, so at most
+``1 / hot_share`` of them, a bounded list -- and spreads their rows over
+``salts`` tasks:
+
+* rows of hot keys get a salt computed from their own columns (deterministic,
+  so a recomputed task produces the same assignment);
+* the one-row-per-key side is replicated ``salts`` times for hot keys only,
+  with ``explode(sequence(...))``;
+* both sides join on (key, salt); rows of other keys join as usual.
+
+Row counts and results are exactly those of the plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
+    """Keys holding more than ``hot_share`` of the rows (at most ``1 / hot_share`` keys)."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    if total == 0:
+        return []
+    limit = int(1 / hot_share) + 1
+    rows = counts.filter(F.col("_n") > F.lit(hot_share * total)).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salt_cols: list[str], how: str = "left",
+                hot_share: float = 0.01, salts: int = 64) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
+
+    ``small`` must hold at most one row per key; ``salt_cols`` are columns of
+    ``big`` that vary within a key (for store events, the file and line).
+    ``how`` is ``inner`` or ``left``.
+    """
+    hot = hot_keys(big, key, hot_share)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salts)).cast("int")
+    big_hot = big.filter(is_hot).withColumn("_salt", salt)
+    small_hot = small.filter(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_part = big_hot.join(small_hot, [key, "_salt"], how).drop("_salt")
+    cold_part = big.filter(~is_hot | F.col(key).isNull()).join(small, key, how)
+    return cold_part.unionByName(hot_part)

@@ -1,0 +1,20 @@
+"""The salted join returns exactly the rows of the plain join, hot keys included."""
+
+from __future__ import annotations
+
+from radlog.operators.skew import hot_keys, salted_join
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up rows for the test: one key holds most rows, one key has no match, NULL keys present.
+    big = spark.createDataFrame(
+        [("hot", f"f{i % 3}", i) for i in range(500)] + [("cold", "f1", i) for i in range(5)]
+        + [("lonely", "f2", 1), (None, "f2", 2)],
+        "k string, file string, line bigint")
+    small = spark.createDataFrame([("hot", 1), ("cold", 2), ("other", 3)], "k string, v int")
+    assert hot_keys(big, "k", 0.05) == ["hot"]
+    for how in ("left", "inner"):
+        want = sorted((tuple(r) for r in big.join(small, "k", how).collect()), key=repr)
+        got = sorted((tuple(r) for r in salted_join(big, small, "k", ["file", "line"], how,
+                                                    hot_share=0.05, salts=8).collect()), key=repr)
+        assert got == want
