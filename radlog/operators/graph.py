@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Returns ``node``, ``component``.  Iterates until a round changes no edge.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select("u", "v").filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct()
+    e = edges.select("u", "v").filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
-    e = e.filter(F.col("u") != F.col("v")).checkpoint()
+    e = e.filter(F.col("u") != F.col("v"))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
