@@ -50,17 +50,28 @@ def instance_receipts(events: DataFrame) -> DataFrame:
 
 
 def transfer_report_from_receipts(receipts: DataFrame) -> DataFrame:
-    """The transfer report from instance receipts (duplicates across batches allowed)."""
-    keys = receipts.select("accession", "study_uid", "series_uid").distinct()
+    """The transfer report from instance receipts (duplicates across batches allowed).
+
+    Three aggregates of the receipts give the key set with per-key bounds, the
+    series metrics and the study metrics.  Each of them uses the receipts'
+    ``lo``/``hi`` bounds: the series bounds are combined with the per-key
+    bounds (which they contain, so the result is unchanged).  Were a branch to
+    ignore the bounds, Catalyst would drop the receipts aggregate from it as
+    redundant and scan and parse the logs again for that branch; with the
+    bounds referenced, all branches read one shuffle of receipts.
+    """
+    keyed = (receipts.groupBy("accession", "study_uid", "series_uid")
+             .agg(F.min("lo").alias("key_lo"), F.max("hi").alias("key_hi")))
     series = (receipts.groupBy("study_uid", "series_uid")
-              .agg(F.min("lo").alias("series_start_time"),
-                   F.max("hi").alias("series_stop_time"),
+              .agg(F.min("lo").alias("s_lo"), F.max("hi").alias("s_hi"),
                    F.count_distinct("instance_uid").alias("instances_per_series")))
     study = (receipts.groupBy("study_uid")
              .agg(F.min("lo").alias("study_start_time"),
                   F.max("hi").alias("study_stop_time"),
                   F.count_distinct("instance_uid").alias("instances_per_study")))
-    out = keys.join(series, ["study_uid", "series_uid"]).join(study, "study_uid")
+    out = (keyed.join(series, ["study_uid", "series_uid"]).join(study, "study_uid")
+           .withColumn("series_start_time", F.least("s_lo", "key_lo"))
+           .withColumn("series_stop_time", F.greatest("s_hi", "key_hi")))
     return out.select(
         "accession", "study_uid", "series_uid",
         minutes_between(F.col("study_start_time"), F.col("study_stop_time")).alias("study_transfer_time"),
