@@ -115,7 +115,7 @@ def study_archive_size(archive: DataFrame) -> DataFrame:
 
 
 def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFrame,
-                          sizes: DataFrame) -> DataFrame:
+                          sizes: DataFrame, detect: DataFrame | None = None) -> DataFrame:
     """Store events with tree facts, the running instance total and the study's archive size.
 
     The three study-level tables are combined first (one row per study), so
@@ -127,7 +127,7 @@ def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFram
                           "ninstances", F.lit(True).alias("has_tree"))
              .join(running.select("study_uid", "ninstances_running"), "study_uid", "left")
              .join(sizes, "study_uid", "full"))
-    return (salted_join(events, study, "study_uid", ["log_file", "line_no"], "left")
+    return (salted_join(events, study, "study_uid", ["log_file", "line_no"], "left", detect=detect)
             .select("log_file", "line_no", "time", "module", "level", "study_uid", "series_uid",
                     "instance_uid",
                     F.when(F.col("has_tree"), F.col("tree_accession")).otherwise(F.col("accession"))

@@ -34,14 +34,17 @@ def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, salt_cols: list[str], how: str = "left",
-                hot_share: float = 0.01, salts: int = 64) -> DataFrame:
+                hot_share: float = 0.01, salts: int = 64, detect: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
 
     ``small`` must hold at most one row per key; ``salt_cols`` are columns of
     ``big`` that vary within a key (for store events, the file and line).
-    ``how`` is ``inner`` or ``left``.
+    ``how`` is ``inner`` or ``left``.  Hot keys are counted in ``detect`` when
+    given -- typically the same rows derived from a small sample of the input,
+    so that detection does not cost a full pass; every row of ``big`` is
+    joined either way.
     """
-    hot = hot_keys(big, key, hot_share)
+    hot = hot_keys(detect if detect is not None else big, key, hot_share)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

@@ -203,26 +203,34 @@ def transfer_gaps(events: DataFrame, minutes: float = 10.0) -> DataFrame:
 def transfer_sessions(events: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Split each study's events into sessions separated by more than ``minutes`` of silence.
 
-    ``events`` must be de-duplicated.  Session boundaries are found on
-    (study, bucket) bounds as in :func:`transfer_gaps`; each event then joins
-    to its bucket's session number on (study, bucket), which spreads a busy
-    study over many join and aggregation tasks.
+    ``events`` must be de-duplicated.  Events are first reduced to
+    (study, bucket, instance) rows with their bounds and event counts.  Session
+    boundaries are found on (study, bucket) bounds as in :func:`transfer_gaps`;
+    each reduced row then joins to its bucket's session number on
+    (study, bucket), which spreads a busy study over many tasks, and the
+    session's bounds, events and distinct instances are aggregated from that.
+    The bucket side carries its event count into the result (no bucket holds
+    more events than its session, so the count is unchanged); with every
+    column of the reduced rows used on both sides, they share one shuffle
+    instead of parsing the logs twice.
     """
     width = int(minutes * 60)
     ev = events.filter(F.col("study_uid").isNotNull()).withColumn("bucket", _bucket(F.col("time"), width))
-    b = ev.groupBy("study_uid", "bucket").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
+    per = (ev.groupBy("study_uid", "bucket", "instance_uid")
+           .agg(F.min("time").alias("lo"), F.max("time").alias("hi"), F.count("*").alias("n")))
+    b = per.groupBy("study_uid", "bucket").agg(F.min("lo").alias("b_lo"), F.max("hi").alias("b_hi"),
+                                               F.sum("n").alias("bn"))
     w = Window.partitionBy("study_uid").orderBy("bucket")
-    b = (b.withColumn("prev_hi", F.lag("hi").over(w))
+    b = (b.withColumn("prev_hi", F.lag("b_hi").over(w))
           .withColumn("starts", F.when(F.col("prev_hi").isNull()
-                                       | (minutes_between(F.col("prev_hi"), F.col("lo")) > minutes), 1)
+                                       | (minutes_between(F.col("prev_hi"), F.col("b_lo")) > minutes), 1)
                                  .otherwise(0))
           .withColumn("session_no",
-                      F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-          .select("study_uid", "bucket", "session_no"))
-    return (ev.join(b, ["study_uid", "bucket"])
+                      F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    return (per.join(b.select("study_uid", "bucket", "session_no", "bn"), ["study_uid", "bucket"])
             .groupBy("study_uid", "session_no")
-            .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
-                 F.count("*").alias("store_events"),
+            .agg(F.min("lo").alias("session_start"), F.max("hi").alias("session_end"),
+                 F.greatest(F.sum("n"), F.max("bn")).cast("bigint").alias("store_events"),
                  F.count_distinct("instance_uid").alias("instances")))
 
 

@@ -18,6 +18,8 @@ from radlog.sources import sinks
 from radlog.sources.tables import ai_lines, archive_files, processed_files, server_lines, study_keys, study_trees
 
 _LINE_COLS = ("log_file", "line_no", "line")
+# Share of log lines parsed to find very busy studies before joining events to study facts.
+HOT_KEY_SAMPLE = 0.01
 
 
 def _events(spark, folder):
@@ -100,7 +102,8 @@ def enriched_store_events(spark: SparkSession, folder: str) -> DataFrame:
     facts = _facts(spark, folder)
     running = LK.running_instance_total(events, facts)
     sizes = LK.study_archive_size(_archive(spark, folder))
-    return LK.enriched_store_events(events, facts, running, sizes)
+    sample = server_lines(spark, folder, *_LINE_COLS).sample(fraction=HOT_KEY_SAMPLE, seed=17)
+    return LK.enriched_store_events(events, facts, running, sizes, detect=S.store_events_raw(sample))
 
 
 def missing_artifacts(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,3 +174,12 @@ def test_plans_have_no_python_and_no_pair_joins(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert not any(n in plan for n in PYTHON_NODES), plan
     assert not any(n in plan for n in PAIR_NODES), plan
+
+
+@pytest.mark.parametrize("job", [receiver.transfer_report, receiver.transfer_sessions, receiver.transfer_gaps,
+                                 receiver.study_transfer_summary])
+def test_receiver_reports_scan_the_log_once(spark, small, job):
+    df = job(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert final.count("FileScan parquet") == 1, final
