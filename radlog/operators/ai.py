@@ -68,12 +68,16 @@ def classify_event(message) -> F.Column:
     return expr
 
 
+def events_of_jobs(jobs: DataFrame) -> DataFrame:
+    """Stage events of parsed job lines (see :func:`job_lines`)."""
+    return (jobs.select("log_file", "line_no", "time", "accession", "series_no",
+                        classify_event(F.coalesce(F.col("message"), F.lit(""))).alias("event"))
+            .filter(F.col("event").isNotNull()))
+
+
 def ai_events_raw(lines: DataFrame) -> DataFrame:
     """Stage events of job lines, one per stored row (repeats kept)."""
-    return (job_lines(lines)
-            .select("log_file", "line_no", "time", "accession", "series_no",
-                    classify_event(F.coalesce(F.col("message"), F.lit(""))).alias("event"))
-            .filter(F.col("event").isNotNull()))
+    return events_of_jobs(job_lines(lines))
 
 
 def ai_events(lines: DataFrame) -> DataFrame:
@@ -177,11 +181,20 @@ def ai_failure_details(lines: DataFrame) -> DataFrame:
     attributed to the nearest earlier parsable line of its file by the bounded
     two-level scan of :mod:`radlog.operators.sequence`.
     """
-    p = (parsed_lines(worker_lines(lines))
-         .select("log_file", "line_no", "line", "time", "parsable", "level", "message",
-                 "accession", "series_no")
-         .distinct())
-    p = with_last_marker(p, "log_file", "line_no", F.col("parsable"), "owner")
+    return failure_details(distinct_worker_lines(lines))
+
+
+def distinct_worker_lines(lines: DataFrame) -> DataFrame:
+    """Parsed worker lines, one per (log_file, line_no), with what failure details need."""
+    return (parsed_lines(worker_lines(lines))
+            .select("log_file", "line_no", "line", "time", "parsable", "level", "message",
+                    "accession", "series_no")
+            .distinct())
+
+
+def failure_details(parsed: DataFrame) -> DataFrame:
+    """ERROR job lines with their tracebacks, from :func:`distinct_worker_lines` output."""
+    p = with_last_marker(parsed, "log_file", "line_no", F.col("parsable"), "owner")
     errors = p.filter(F.col("parsable") & F.col("accession").isNotNull() & (F.col("level") == "ERROR"))
     tails = (p.filter(~F.col("parsable") & F.col("owner").isNotNull())
              .groupBy("log_file", F.col("owner").alias("line_no"))
@@ -200,17 +213,18 @@ def _latest_job_value(jobs: DataFrame, value) -> DataFrame:
             .agg(F.max_by("_v", F.struct("time", "log_file", "line_no")).alias("_v")))
 
 
-def job_models(lines: DataFrame) -> DataFrame:
-    """The AI model of each job: text after ``Loading model `` on its latest such line."""
-    jobs = job_lines(lines)
+def job_models(jobs: DataFrame) -> DataFrame:
+    """The AI model of each job: text after ``Loading model `` on its latest such line.
+
+    ``jobs`` are parsed job lines (:func:`job_lines`).
+    """
     model = F.when(F.col("message").contains("Loading model "),
                    F.expr("substr(message, instr(message, 'Loading model ') + 14)"))
     return _latest_job_value(jobs, model).withColumnRenamed("_v", "model")
 
 
-def job_instances(lines: DataFrame) -> DataFrame:
-    """Instance count of each job from its latest ``Found N instances`` line."""
-    jobs = job_lines(lines)
+def job_instances(jobs: DataFrame) -> DataFrame:
+    """Instance count of each job from its latest ``Found N instances`` line (parsed job lines)."""
     n = F.when(F.col("message").rlike(r"^Found [0-9]+ instances$"),
                F.regexp_extract(F.col("message"), r"^Found ([0-9]+) instances$", 1))
     return _latest_job_value(jobs, n).select("accession", "series_no",

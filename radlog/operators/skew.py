@@ -8,10 +8,10 @@ hot keys first -- keys holding more than ``hot_share`` of the rows, so at most
 ``salts`` tasks:
 
 * rows of hot keys get a salt computed from their own columns (deterministic,
-  so a recomputed task produces the same assignment);
-* the one-row-per-key side is replicated ``salts`` times for hot keys only,
-  with ``explode(sequence(...))``;
-* both sides join on (key, salt); rows of other keys join as usual.
+  so a recomputed task produces the same assignment), other rows salt 0;
+* the one-row-per-key side is replicated ``salts`` times for hot keys only
+  (``explode(sequence(...))``), once for other keys;
+* both sides join on (key, salt) in a single join.
 
 Row counts and results are exactly those of the plain join.
 """
@@ -48,9 +48,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt_cols: list[str]
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salts)).cast("int")
-    big_hot = big.filter(is_hot).withColumn("_salt", salt)
-    small_hot = small.filter(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_part = big_hot.join(small_hot, [key, "_salt"], how).drop("_salt")
-    cold_part = big.filter(~is_hot | F.col(key).isNull()).join(small, key, how)
-    return cold_part.unionByName(hot_part)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return (big.withColumn("_salt", salt)
+            .join(small.withColumn("_salt", F.explode(copies)), [key, "_salt"], how)
+            .drop("_salt"))

@@ -175,10 +175,15 @@ def hourly_store_volume(events: DataFrame) -> DataFrame:
 
 
 def _bucket(time_col, seconds: int):
-    """Index of the ``seconds``-wide wall-clock bucket holding a time (zone independent)."""
+    """Index of the ``seconds``-wide wall-clock bucket holding a time (zone independent).
+
+    Store events always have a time; the bucket is declared non-NULL so that
+    joins on it infer no NULL filters, which would make otherwise identical
+    branches of a plan differ and lose their shared shuffle.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, time_col)
-    return F.floor(micros / F.lit(seconds * 1_000_000)).cast("bigint")
+    return F.coalesce(F.floor(micros / F.lit(seconds * 1_000_000)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def transfer_gaps(events: DataFrame, minutes: float = 10.0) -> DataFrame:

@@ -14,6 +14,8 @@ from radlog.operators import linked as LK
 from radlog.operators import store as S
 from radlog.operators import transfer as T
 from radlog.operators import trees as TR
+from radlog.plans.ai import parsed_jobs
+from radlog.session import checkpoint_root
 from radlog.sources import sinks
 from radlog.sources.tables import ai_lines, archive_files, processed_files, server_lines, study_keys, study_trees
 
@@ -97,8 +99,14 @@ def running_instance_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_store_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Store events with tree facts, running instance total and archive size."""
-    events = _events(spark, folder)
+    """Store events with tree facts, running instance total and archive size.
+
+    The parsed, de-duplicated events feed both the running totals and the
+    join, so they are written once to the checkpoint folder (cutting lineage)
+    and read twice, instead of parsing the logs twice.
+    """
+    checkpoint_root(spark)
+    events = _events(spark, folder).checkpoint()
     facts = _facts(spark, folder)
     running = LK.running_instance_total(events, facts)
     sizes = LK.study_archive_size(_archive(spark, folder))
@@ -195,6 +203,7 @@ def receiver_node_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnaround_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of end-to-end turnaround minutes per AI model."""
-    lines = ai_lines(spark, folder, *_LINE_COLS)
-    turnaround = LK.end_to_end_turnaround(_raw_events(spark, folder), _ai_report(spark, folder))
-    return LK.turnaround_by_model(turnaround, AI.job_models(lines))
+    jobs = parsed_jobs(spark, folder)
+    report = AI.ai_timing_report(AI.events_of_jobs(jobs))
+    turnaround = LK.end_to_end_turnaround(_raw_events(spark, folder), report)
+    return LK.turnaround_by_model(turnaround, AI.job_models(jobs))
