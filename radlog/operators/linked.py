@@ -137,17 +137,22 @@ def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFram
 
 
 def missing_artifacts(events: DataFrame, archive: DataFrame, trees: DataFrame) -> DataFrame:
-    """Received studies without an archive folder or without a tree file."""
+    """Received studies without an archive folder or without a tree file.
+
+    One pass: each received study is flagged by two left joins (folder paths
+    and tree file names are unique in their listings) and the missing kinds
+    are exploded into rows.
+    """
     studies = (events.filter(F.col("study_uid").isNotNull())
                .groupBy("study_uid").agg(F.min("accession").alias("accession")))
-    dirs = archive.filter(F.col("is_dir")).select(F.col("path").alias("study_uid"))
-    files = trees.select(F.col("file_name"))
-    no_dir = studies.join(dirs, "study_uid", "left_anti").select(
-        "study_uid", F.lit("dicom_folder").alias("missing"), "accession")
-    no_tree = (studies.withColumn("file_name", F.concat("study_uid", F.lit(".json")))
-               .join(files, "file_name", "left_anti")
-               .select("study_uid", F.lit("tree_file").alias("missing"), "accession"))
-    return no_dir.unionByName(no_tree)
+    dirs = archive.filter(F.col("is_dir")).select(F.col("path").alias("study_uid"), F.lit(True).alias("_dir"))
+    files = trees.select(F.col("file_name"), F.lit(True).alias("_tree"))
+    flagged = (studies.join(dirs, "study_uid", "left")
+               .withColumn("file_name", F.concat("study_uid", F.lit(".json")))
+               .join(files, "file_name", "left"))
+    kinds = F.array_compact(F.array(F.when(F.col("_dir").isNull(), F.lit("dicom_folder")),
+                                    F.when(F.col("_tree").isNull(), F.lit("tree_file"))))
+    return flagged.select("study_uid", F.explode(kinds).alias("missing"), "accession")
 
 
 def end_to_end_turnaround(events: DataFrame, report: DataFrame) -> DataFrame:

@@ -66,14 +66,22 @@ def tree_study_facts(spark: SparkSession, folder: str) -> DataFrame:
     return _facts(spark, folder)
 
 
+def _report(spark, folder):
+    """The transfer report, written once to the checkpoint folder for jobs that read it twice.
+
+    The report has one row per series key, far smaller than the logs; reading
+    it twice from the checkpoint avoids parsing the logs twice.
+    """
+    checkpoint_root(spark)
+    return T.transfer_report(_raw_events(spark, folder)).checkpoint()
+
+
 def trees_for_accessions(spark: SparkSession, folder: str) -> DataFrame:
-    report = T.transfer_report(_raw_events(spark, folder))
-    return TR.trees_for_accessions(_trees(spark, folder), report.select("accession"))
+    return TR.trees_for_accessions(_trees(spark, folder), _report(spark, folder).select("accession"))
 
 
 def described_transfer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    report = T.transfer_report(_raw_events(spark, folder))
-    return LK.described_transfer_summary(report, _trees(spark, folder))
+    return LK.described_transfer_summary(_report(spark, folder), _trees(spark, folder))
 
 
 def run_described_transfer_summary(spark: SparkSession, folder: str, output: str,
