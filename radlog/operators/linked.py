@@ -89,20 +89,26 @@ def first_lines(events: DataFrame) -> DataFrame:
 def running_instance_total(events: DataFrame, facts: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Running total of tree-listed instances over studies in order of first appearance.
 
-    A distributed prefix sum: studies are grouped into (file, line block)
-    buckets; a window inside each bucket gives the running sum there, and a
-    window over the per-bucket totals (one row per bucket) gives each bucket's
-    offset.  No step orders all studies in one partition.
+    A distributed prefix sum in three levels, none of which orders all studies
+    in one partition: a window inside each (file, line block) gives the running
+    sum there; a window over a file's block totals gives each block's offset
+    within its file; and a window over the per-file totals (one row per log
+    file) gives each file's offset.
     """
     s = (first_lines(events).join(facts.select("study_uid", "ninstances"), "study_uid")
          .withColumn("_blk", F.floor(F.col("first_line_no") / F.lit(block_size)).cast("bigint")))
     w_in = (Window.partitionBy("first_log_file", "_blk").orderBy("first_line_no")
             .rowsBetween(Window.unboundedPreceding, 0))
     s = s.withColumn("_local", F.sum("ninstances").over(w_in))
-    buckets = s.groupBy("first_log_file", "_blk").agg(F.sum("ninstances").alias("_tot"))
-    w_b = Window.orderBy("first_log_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_offset", F.coalesce(F.sum("_tot").over(w_b), F.lit(0))).drop("_tot")
-    return (s.join(buckets, ["first_log_file", "_blk"])
+    blocks = s.groupBy("first_log_file", "_blk").agg(F.sum("ninstances").alias("_tot"))
+    w_blk = Window.partitionBy("first_log_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_blk_offset", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0)))
+    files = blocks.groupBy("first_log_file").agg(F.sum("_tot").alias("_ftot"))
+    w_file = Window.orderBy("first_log_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_file_offset", F.coalesce(F.sum("_ftot").over(w_file), F.lit(0))).drop("_ftot")
+    offsets = blocks.join(files, "first_log_file").select(
+        "first_log_file", "_blk", (F.col("_blk_offset") + F.col("_file_offset")).alias("_offset"))
+    return (s.join(offsets, ["first_log_file", "_blk"])
             .select("study_uid", "first_log_file", "first_line_no", "ninstances",
                     (F.col("_local") + F.col("_offset")).cast("bigint").alias("ninstances_running")))
 

@@ -105,3 +105,23 @@ def test_turnaround_by_model_ranks(spark, request, which):
         for q, col in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
             ranks = [i + 1 for i, v in enumerate(xs) if abs(v - row[col]) < 1e-9]
             assert min(abs(r - math.ceil(q * len(xs))) for r in ranks) <= math.ceil(0.01 * len(xs))
+
+
+def test_running_total_across_files_and_blocks(spark):
+    from radlog.operators.linked import running_instance_total
+    # Made-up first appearances for the test: three files, studies spread over small blocks.
+    rows, facts = [], []
+    k = 0
+    for f in ("a.log", "b.log", "c.log"):
+        for line in (1, 2, 5, 9, 10, 17):
+            rows.append((f, line, f"s{k}"))
+            facts.append((f"s{k}", k % 4 + 1))
+            k += 1
+    events = spark.createDataFrame(rows, "log_file string, line_no bigint, study_uid string")
+    tree = spark.createDataFrame(facts, "study_uid string, ninstances bigint")
+    got = {r["study_uid"]: r["ninstances_running"] for r in running_instance_total(events, tree, block_size=4).collect()}
+    total, want = 0, {}
+    for (f, line, s), (_, n) in sorted(zip(rows, facts)):
+        total += n
+        want[s] = total
+    assert got == want
