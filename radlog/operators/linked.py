@@ -204,3 +204,28 @@ def turnaround_by_model(turnaround: DataFrame, models: DataFrame, accuracy: int
                  F.max("turnaround_minutes").alias("max_minutes"))
             .select("model", "series", "with_turnaround", F.get("_p", 0).alias("p50_minutes"),
                     F.get("_p", 1).alias("p90_minutes"), "max_minutes"))
+
+
+def catalog_tree_series_diff(catalog: DataFrame, folder_summary: DataFrame, tree_series: DataFrame) -> DataFrame:
+    """Series of studies in both the archive catalog and the study trees that disagree.
+
+    Catalog side: (study_uid, series_uid) of catalog rows with the file count
+    of their series folders.  Tree side: (study_uid, series_uid) of tree series
+    entries with the largest listed instance count (a study listed twice is not
+    double counted).  For studies on both sides, one row per series found on
+    one side only (``catalog_only``, ``tree_only``) or whose counts differ
+    (``count_differs``).
+    """
+    cat = (catalog.join(folder_summary.select("study_dir", "series_dir", "files"), ["study_dir", "series_dir"])
+           .groupBy("study_uid", "series_uid").agg(F.sum("files").alias("catalog_files")))
+    tree = (tree_series.filter(F.col("study_uid").isNotNull() & F.col("series_uid").isNotNull())
+            .groupBy("study_uid", "series_uid").agg(F.max("instance_count").alias("tree_instances")))
+    both = cat.select("study_uid").distinct().join(tree.select("study_uid").distinct(), "study_uid")
+    j = (cat.join(both, "study_uid", "left_semi")
+         .join(tree.join(both, "study_uid", "left_semi"), ["study_uid", "series_uid"], "full"))
+    status = (F.when(F.col("tree_instances").isNull(), F.lit("catalog_only"))
+               .when(F.col("catalog_files").isNull(), F.lit("tree_only"))
+               .when(F.col("catalog_files") != F.col("tree_instances"), F.lit("count_differs")))
+    return (j.withColumn("status", status).filter(F.col("status").isNotNull())
+            .select("study_uid", "series_uid", F.col("catalog_files").cast("bigint"),
+                    F.col("tree_instances").cast("bigint"), "status"))
