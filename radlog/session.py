@@ -23,7 +23,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app: str = "radlog",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution, UTC wall clock and the UI off."""
+    """A session with adaptive execution, UTC wall clock and the UI off.
+
+    Checkpoint files of datasets that are no longer referenced are removed by
+    Spark's cleaner, so jobs that checkpoint intermediates do not fill the
+    checkpoint folder.
+    """
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
@@ -32,7 +37,8 @@ def build_session(master: str = "local[*]", app: str = "radlog",
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.ui.enabled", "false")
-         .config("spark.ui.showConsoleProgress", "false"))
+         .config("spark.ui.showConsoleProgress", "false")
+         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for k, v in conf.items():
         b = b.config(k.replace("_", "."), v)
     return b.getOrCreate()
