@@ -16,18 +16,20 @@ from __future__ import annotations
 
 import argparse
 
+from radlog.operators import results as stats
 from radlog.plans import ai, archive, linked, receiver, results, series_logs
 from radlog.session import build_session
+from radlog.sources import publish
+from radlog.sources.tables import processed_files
 
 
 def _collect(spark, tables, output, rejects=None):
     """One collection run into the table folder OUTPUT: the next run number, all files visible."""
-    processed = results.processed_files(spark, tables, "path", "is_dir", "length", "modified_at", "content")
-    rows, _ = results.RS.parse_stats(results.RS.stats_files(processed))
-    columns = results.RS.discover_columns(rows)
-    run = len([n for n in results.P.published_children(spark, f"{output}/counts")]) + 1
+    processed = processed_files(spark, tables, "path", "is_dir", "length", "modified_at", "content")
+    rows, _ = stats.parse_stats(stats.stats_files(processed))
+    columns = stats.discover_columns(rows)
+    run = len(publish.published_children(spark, f"{output}/counts")) + 1
     results.collect_run(spark, processed, output, run, columns)
-    return None
 
 
 COMMANDS = {
