@@ -3,7 +3,7 @@
 Every table lives in a folder on the cluster file system and changes only by
 publishing a new, complete subfolder (see :mod:`radlog.sources.publish`):
 
-* store events are append-only: each batch publishes ``part=<batch>`` holding
+* store events are append-only: each batch publishes ``batch=<batch>`` holding
   only lines whose (log_file, line_no) the table does not hold yet, so a merge
   reads the existing keys (two columns) and writes only new rows;
 * the AI timing table and the study key dimension are small (one row per
@@ -46,10 +46,15 @@ def _from(df: DataFrame, t: dt.datetime) -> DataFrame:
 # Store events: append-only parts ----------------------------------------------
 
 def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    parts = [f"{root}/{n}" for n in P.published_children(spark, root) if n.startswith("part=")]
-    if not parts:
+    """The published batches of an append-only table at ``root`` (``batch=<id>/log_file=<name>``).
+
+    The table is read from its root, so ``log_file`` is a partition column and
+    filters on it prune whole folders.
+    """
+    if not any(n.startswith("batch=") for n in P.published_children(spark, root)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    columns = [f.split()[0] for f in schema.split(", ")]
+    return spark.read.parquet(root).select(*columns)
 
 
 _EVENT_SCHEMA = ("log_file string, line_no bigint, time timestamp_ntz, type string, module string, level string, "
@@ -60,13 +65,13 @@ def merge_store_events(spark: SparkSession, lines: DataFrame, root: str, batch:
     """Merge the store events of a batch of lines into the table at ``root``.
 
     Keys already in the table are left unchanged; new keys are appended as part
-    ``part=<batch>``.  Returns False when the batch was already merged.
+    ``batch=<batch>``.  Returns False when the batch was already merged.
 
-    Parts are written sorted by (log_file, line_no), and the existing keys are
-    read only for the log files the batch touches (a short list), so Parquet
-    row-group statistics skip the rest of the table.
+    Each part is partitioned by log file (one folder per file, rows sorted by
+    line), and the existing keys are read only for the log files the batch
+    touches (a short list), so partition pruning skips the rest of the table.
     """
-    target = f"{root}/part={batch}"
+    target = f"{root}/batch={batch}"
     if P.is_published(spark, target):
         return False
     events = S.store_events(lines).select(*S.EVENT_COLUMNS)
@@ -74,8 +79,11 @@ def merge_store_events(spark: SparkSession, lines: DataFrame, root: str, batch:
     files = [r["log_file"] for r in events.select("log_file").distinct().limit(MAX_PRUNED_FILES + 1).collect()]
     if len(files) <= MAX_PRUNED_FILES:
         existing = existing.filter(F.col("log_file").isin(files))
-    new = events.join(existing, ["log_file", "line_no"], "left_anti").sortWithinPartitions("log_file", "line_no")
-    return P.publish(spark, new, target)
+    # Ranges of (file, line): a large file is written by several tasks, and each
+    # task writes into few file folders.
+    new = (events.join(existing, ["log_file", "line_no"], "left_anti")
+           .repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "line_no"))
+    return P.publish(spark, new, target, partition_by=["log_file"])
 
 
 def store_events_merge(spark: SparkSession, folder: str) -> DataFrame:
