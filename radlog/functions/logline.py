@@ -88,6 +88,16 @@ def with_tokens(df: DataFrame, line_col: str = "line") -> DataFrame:
     return evaluate_once(t, ntokens=F.size("tokens"), time=line_time(F.col("tokens")))
 
 
+def wall_clock(t) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, independent of any time zone.
+
+    A ``datetime`` passed to ``lit`` becomes a zoned timestamp; comparing it
+    with the wall-clock columns of the logs would shift it by the session's
+    zone offset.
+    """
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Signed fractional minutes from ``start`` to ``end`` (microseconds / 6e7).
 

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radlog.functions.logline import wall_clock
 from radlog.operators import ai as A
 from radlog.operators import keys as K
 from radlog.operators import store as S
@@ -36,11 +37,11 @@ SECOND_BATCH_FROM = dt.datetime(2026, 4, 16, 0, 0, 0)
 
 
 def _before(df: DataFrame, t: dt.datetime) -> DataFrame:
-    return df.filter(F.col("collected_at") < F.lit(t))
+    return df.filter(F.col("collected_at") < wall_clock(t))
 
 
 def _from(df: DataFrame, t: dt.datetime) -> DataFrame:
-    return df.filter(F.col("collected_at") >= F.lit(t))
+    return df.filter(F.col("collected_at") >= wall_clock(t))
 
 
 # Store events: append-only parts ----------------------------------------------
