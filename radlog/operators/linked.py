@@ -14,22 +14,29 @@ from pyspark.sql import functions as F
 
 from radlog.functions.logline import minutes_between
 from radlog.operators.skew import salted_join
+from radlog.session import checkpoint_root
 from radlog.operators import trees as TR
 
 
-def described_transfer_summary(report: DataFrame, trees: DataFrame) -> DataFrame:
+def described_transfer_summary(report: DataFrame, trees: DataFrame, reuse_entries: bool = False) -> DataFrame:
     """The transfer report (without bounds) with code, descriptions and institution
     from the valid accession-named trees of reported accessions.
 
     Every tree match yields a row, so a study or series listed more than once
-    repeats base rows.
+    repeats base rows.  With ``reuse_entries`` the parsed study entries are
+    written once to the checkpoint folder and read by both the study and the
+    series side, instead of parsing the documents twice.
     """
     base = report.select("accession", "study_uid", "series_uid", "study_transfer_time",
                          "series_transfer_time", "instances_per_study", "instances_per_series")
     files = TR.trees_for_accessions(trees, report.select("accession")).select("file_name")
     usable = trees.join(files, "file_name", "left_semi")
-    studies = TR.tree_studies(usable).select("study_uid", "cpt", "study_description", "institution")
-    series = TR.tree_series(usable).select("study_uid", "series_uid", "series_description")
+    entries = TR.study_entries(usable)
+    if reuse_entries:
+        checkpoint_root(trees.sparkSession)
+        entries = entries.checkpoint()
+    studies = TR.study_rows(entries).select("study_uid", "cpt", "study_description", "institution")
+    series = TR.series_rows(entries).select("study_uid", "series_uid", "series_description")
     return (base.join(studies, "study_uid", "left")
             .join(series, ["study_uid", "series_uid"], "left")
             .select("accession", "study_uid", "series_uid", "study_transfer_time",

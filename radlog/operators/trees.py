@@ -70,10 +70,10 @@ def _cpt(study: Column) -> Column:
     return value(F.get(study["ProcedureCodeSequence"]["Value"], 0)["00080100"])
 
 
-def tree_studies(trees: DataFrame) -> DataFrame:
-    """One row per study entry: UID, procedure code, description, first series' institution."""
+def study_rows(entries: DataFrame) -> DataFrame:
+    """Study rows from :func:`study_entries` output."""
     s = F.col("study")
-    return study_entries(trees).select(
+    return entries.select(
         "file_name", "entry_no",
         value(s["StudyInstanceUID"]).alias("study_uid"),
         _cpt(s).alias("cpt"),
@@ -82,9 +82,9 @@ def tree_studies(trees: DataFrame) -> DataFrame:
     )
 
 
-def tree_series(trees: DataFrame) -> DataFrame:
-    """One row per series entry: description, institution and listed instance count."""
-    e = study_entries(trees).select(
+def series_rows(entries: DataFrame) -> DataFrame:
+    """Series rows from :func:`study_entries` output."""
+    e = entries.select(
         "file_name", "entry_no", value(F.col("study.StudyInstanceUID")).alias("study_uid"),
         F.posexplode(F.col("study.SeriesList")).alias("_pos", "series"))
     sr = F.col("series")
@@ -97,6 +97,16 @@ def tree_series(trees: DataFrame) -> DataFrame:
     )
 
 
+def tree_studies(trees: DataFrame) -> DataFrame:
+    """One row per study entry: UID, procedure code, description, first series' institution."""
+    return study_rows(study_entries(trees))
+
+
+def tree_series(trees: DataFrame) -> DataFrame:
+    """One row per series entry: description, institution and listed instance count."""
+    return series_rows(study_entries(trees))
+
+
 def _stem(file_name: Column) -> Column:
     """File name without its final ``.json`` (UIDs contain dots)."""
     return F.when(file_name.endswith(".json"), F.expr("substr(file_name, 1, length(file_name) - 5)"))

@@ -82,7 +82,7 @@ def trees_for_accessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def described_transfer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return LK.described_transfer_summary(_report(spark, folder), _trees(spark, folder))
+    return LK.described_transfer_summary(_report(spark, folder), _trees(spark, folder), reuse_entries=True)
 
 
 def run_described_transfer_summary(spark: SparkSession, folder: str, output: str,
