@@ -144,41 +144,51 @@ def _unpack(packed: bytes, width: int) -> np.ndarray:
     return keys.view(">u8").ravel().astype(np.uint64)
 
 
+def _buckets_of(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The buckets of ordered ``keys``, and the keys that fall into each."""
+    bucket = ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+    found, first = np.unique(bucket, return_index=True)
+    return found, np.split(keys, first[1:]) if len(keys) else []
+
+
 def _key_rows(block: int, keys: np.ndarray, samples: bool, buckets: int) -> pa.Table:
     """Ordered distinct ``keys`` of a block, one row for each bucket that gets any."""
     width = SAMPLE_KEY_BYTES if samples else SUFFIX_KEY_BYTES
-    bucket = ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
-    found, first = np.unique(bucket, return_index=True)
-    parts = [_pack(k, width) for k in np.split(keys, first[1:])] if len(keys) else []
+    found, parts = _buckets_of(keys, buckets)
     n = len(found)
     return pa.table([pa.array(found, pa.int32()), pa.array([block] * n, pa.int64()),
-                     pa.array([samples] * n, pa.bool_()), pa.array(parts, pa.binary())],
+                     pa.array([samples] * n, pa.bool_()), pa.array([_pack(k, width) for k in parts], pa.binary())],
                     ["bucket", "block", "samples", "keys"])
 
 
 def _replies(keys: DataFrame, samples: bool) -> DataFrame:
-    """What a block must know of its keys: samples shared with, or suffixes absent from, all other blocks."""
+    """For each row of ``keys`` one bit per key: whether another block has it too."""
     width = SAMPLE_KEY_BYTES if samples else SUFFIX_KEY_BYTES
 
     def ranked(table: pa.Table) -> pa.Table:
         sent = [_unpack(k.as_py(), width) for k in table.column("keys")]
         _, shared = _twice(np.concatenate(sent))
-        answers = [_pack(k[_holds(shared, k) == samples], width) for k in sent]
-        return table.set_column(3, "keys", pa.array(answers, pa.binary()))
+        bits = [np.packbits(_holds(shared, k)).tobytes() for k in sent]
+        return table.set_column(3, "keys", pa.array(bits, pa.binary()))
 
-    return keys.groupBy("bucket").applyInArrow(ranked, KEYS).where(F.length("keys") > 0)
+    return keys.groupBy("bucket").applyInArrow(ranked, KEYS)
 
 
-def _answers(table: pa.Table, samples: bool) -> np.ndarray:
-    width = SAMPLE_KEY_BYTES if samples else SUFFIX_KEY_BYTES
-    found = [_unpack(k.as_py(), width) for k, s in zip(table.column("keys"), table.column("samples")) if s.as_py() == samples]
-    return np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+def _shared_keys(keys: list[np.ndarray], replies: pa.Table, samples: bool, buckets: int) -> np.ndarray:
+    """Those ``keys`` of a block that occur twice in it or also in another block, in order."""
+    distinct, local = _twice(np.concatenate([np.zeros(0, np.uint64), *keys]))
+    sent = dict(zip(*_buckets_of(distinct, buckets)))
+    shared = [local]
+    for bucket, of_samples, bits in zip(*(replies.column(c).to_pylist() for c in ("bucket", "samples", "keys"))):
+        if of_samples == samples:
+            part = sent[bucket]
+            shared.append(part[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool)])
+    return np.unique(np.concatenate(shared))
 
 
-def _candidates(table: pa.Table, replies: pa.Table) -> Iterator[tuple[Slice, np.ndarray]]:
+def _candidates(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[tuple[Slice, np.ndarray]]:
     """Each slice of a block with the positions of suffixes that may be repeated."""
-    _, local = _twice(np.concatenate([np.zeros(0, np.uint64), *(s.sample_keys(s.samples()) for s in _slices(table))]))
-    shared = np.union1d(_answers(replies, True), local)
+    shared = _shared_keys([s.sample_keys(s.samples()) for s in _slices(table)], replies, True, buckets)
     for part in _slices(table):
         samples = part.samples()
         yield part, part.suffixes_before(samples[_holds(shared, part.sample_keys(samples))])
@@ -230,15 +240,15 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
 
     def suffixes(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64)]
-        keys += [np.unique(s.keys(at, LENGTH)) for s, at in _candidates(table, replies)]
+        keys += [np.unique(s.keys(at, LENGTH)) for s, at in _candidates(table, replies, buckets)]
         return _key_rows(table.column("_block")[0].as_py() if len(table) else 0, np.unique(np.concatenate(keys)), False, buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        _, local = _twice(np.concatenate([np.zeros(0, np.uint64),
-                                          *(s.keys(at, LENGTH) for s, at in _candidates(table, replies))]))
-        single = np.setdiff1d(_answers(replies, False), local, assume_unique=True)
-        parts = [_cut(s, at[~_holds(single, s.keys(at, LENGTH))], whole_characters)
-                 for s, at in _candidates(table, replies)]
+        # Slices are hashed twice, as their hashes take many times the room of the text.
+        shared = _shared_keys([s.keys(at, LENGTH) for s, at in _candidates(table, replies, buckets)],
+                              replies, False, buckets)
+        parts = [_cut(s, at[_holds(shared, s.keys(at, LENGTH))], whole_characters)
+                 for s, at in _candidates(table, replies, buckets)]
         data, kept, removed, spans = (np.concatenate(x) for x in zip(*parts))
         offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
         column = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
