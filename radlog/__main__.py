@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects", help="optional folder for rejected inputs")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
-    spark = build_session(args.master or "local[*]", f"radlog-{args.command}")
+    spark = build_session(args.master, f"radlog-{args.command}")
     COMMANDS[args.command](spark, args.tables, args.output, args.rejects)
 
 

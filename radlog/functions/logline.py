@@ -65,8 +65,8 @@ def level(tokens: Column) -> Column:
 
 
 def message(tokens: Column) -> Column:
-    """Tokens five onward joined by single spaces (NULL for a four-token line)."""
-    return F.get(tokens, 4)
+    """Tokens five onward joined by single spaces: empty for a four-token line, NULL for a shorter one."""
+    return F.when(F.size(tokens) >= 4, F.coalesce(F.get(tokens, 4), F.lit("")))
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -50,7 +50,7 @@ def _join_groups(left: DataFrame, groups: DataFrame) -> DataFrame:
     return left.join(g, cond).drop("_gi", "_gn")
 
 
-def fit(features: DataFrame, min_series: int = 5, accuracy: int = 10000) -> DataFrame:
+def fit(features: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (institution, node): series count, medians and MADs of the two log features."""
     f = features.select("institution", "node",
                         F.log1p("seconds_per_instance").alias("x_time"),
@@ -58,8 +58,7 @@ def fit(features: DataFrame, min_series: int = 5, accuracy: int = 10000) -> Data
     med = (f.groupBy("institution", "node")
            .agg(F.count("*").alias("series"),
                 F.percentile_approx("x_time", 0.5, accuracy).alias("med_time"),
-                F.percentile_approx("x_count", 0.5, accuracy).alias("med_count"))
-           .filter(F.col("series") >= min_series))
+                F.percentile_approx("x_count", 0.5, accuracy).alias("med_count")))
     dev = _join_groups(f, med).select(
         "institution", "node",
         F.abs(F.col("x_time") - F.col("med_time")).alias("d_time"),
@@ -71,16 +70,21 @@ def fit(features: DataFrame, min_series: int = 5, accuracy: int = 10000) -> Data
                                          "med_count", "mad_count")
 
 
-def score(features: DataFrame, model: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Robust z-scores of each series against its group, and the resulting flag."""
+def score(features: DataFrame, model: DataFrame, min_series: int = 5, threshold: float = 3.5) -> DataFrame:
+    """Robust z-scores of each series against its group, and the resulting flag.
+
+    Series of a group with fewer than ``min_series`` series are ``unscored``.
+    """
+    enough = F.col("series") >= min_series
     j = _join_groups(features, model)
     eps = F.lit(1e-9)
     slow = (F.log1p("seconds_per_instance") - F.col("med_time")) / (F.lit(MAD_SCALE) * F.greatest("mad_time", eps))
     sparse = (F.col("med_count") - F.log1p("instances")) / (F.lit(MAD_SCALE) * F.greatest("mad_count", eps))
     out = j.select("study_uid", "series_uid", "institution", "node", "instances",
-                   "transfer_minutes", "seconds_per_instance", slow.alias("slow_score"),
-                   sparse.alias("sparse_score"))
-    flag = (F.when(F.col("slow_score") > threshold, F.lit("slow"))
+                   "transfer_minutes", "seconds_per_instance", F.when(enough, slow).alias("slow_score"),
+                   F.when(enough, sparse).alias("sparse_score"))
+    flag = (F.when(F.col("slow_score").isNull(), F.lit("unscored"))
+             .when(F.col("slow_score") > threshold, F.lit("slow"))
              .when(F.col("sparse_score") > threshold, F.lit("sparse"))
              .otherwise(F.lit("normal")))
     return out.withColumn("flag", flag)
@@ -88,6 +92,6 @@ def score(features: DataFrame, model: DataFrame, threshold: float = 3.5) -> Data
 
 def transfer_anomalies(events: DataFrame, facts: DataFrame, min_series: int = 5,
                        threshold: float = 3.5) -> DataFrame:
-    """Score every series of a group with enough series; ``flag`` is slow, sparse or normal."""
+    """Score every series; ``flag`` is slow, sparse, normal, or unscored in a small group."""
     feats = series_features(events, facts)
-    return score(feats, fit(feats, min_series), threshold)
+    return score(feats, fit(feats), min_series, threshold)

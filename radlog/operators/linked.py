@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlog.functions.logline import minutes_between
-from radlog.operators.skew import salted_join
+from radlog.operators.transfer import clock_hour
 from radlog.session import checkpoint_root
 from radlog.operators import trees as TR
 
@@ -128,19 +128,19 @@ def study_archive_size(archive: DataFrame) -> DataFrame:
 
 
 def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFrame,
-                          sizes: DataFrame, detect: DataFrame | None = None) -> DataFrame:
+                          sizes: DataFrame) -> DataFrame:
     """Store events with tree facts, the running instance total and the study's archive size.
 
     The three study-level tables are combined first (one row per study), so
-    events take part in a single join, in which the events of very busy
-    studies are salted over many tasks (:func:`radlog.operators.skew.salted_join`).
+    events take part in a single join, in which adaptive execution splits the
+    events of very busy studies.
     The tree's accession replaces the event's when the study has a tree row.
     """
     study = (facts.select("study_uid", F.col("accession").alias("tree_accession"), "cpt", "institution",
                           "ninstances", F.lit(True).alias("has_tree"))
              .join(running.select("study_uid", "ninstances_running"), "study_uid", "left")
              .join(sizes, "study_uid", "full"))
-    return (salted_join(events, study, "study_uid", ["log_file", "line_no"], "left", detect=detect)
+    return (events.join(study, "study_uid", "left")
             .select("log_file", "line_no", "time", "module", "level", "study_uid", "series_uid",
                     "instance_uid",
                     F.when(F.col("has_tree"), F.col("tree_accession")).otherwise(F.col("accession"))
@@ -193,7 +193,7 @@ def receiver_node_load(events: DataFrame) -> DataFrame:
     (study, series, instance) triples.
     """
     node = F.regexp_extract(F.col("log_file"), r"_([^_]+?)(\.log)?$", 1)
-    return (events.select(node.alias("node"), F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"),
+    return (events.select(node.alias("node"), clock_hour(F.col("time")).alias("hour"),
                           "study_uid", "series_uid", "instance_uid")
             .groupBy("node", "hour")
             .agg(F.count("*").alias("store_events"),

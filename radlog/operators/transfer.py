@@ -162,12 +162,17 @@ def split_instances(events: DataFrame) -> DataFrame:
             .select("study_uid", "instance_uid", "series_count", "series_uids"))
 
 
+def clock_hour(time_col):
+    """Start of the wall-clock hour of a time, whatever the session's time zone."""
+    return time_col - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time_col), F.date_part(F.lit("SECOND"), time_col))
+
+
 def hourly_store_volume(events: DataFrame) -> DataFrame:
     """Per clock hour: events, distinct studies and distinct instance triples.
 
     ``events`` must be de-duplicated.
     """
-    return (events.withColumn("hour", F.date_trunc("hour", "time").cast("timestamp_ntz"))
+    return (events.withColumn("hour", clock_hour(F.col("time")))
             .groupBy("hour")
             .agg(F.count("*").alias("store_events"),
                  F.count_distinct("study_uid").alias("studies"),
@@ -255,14 +260,15 @@ def heavy_studies_topk(events: DataFrame, k: int = 10) -> DataFrame:
                       "study_uid", "store_events", "instances")
 
 
-def approx_instances_per_study(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per study: HyperLogLog++ estimate of distinct instances and the exact event count.
+def approx_instances_per_study(events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per study: HyperLogLog estimate of distinct instances and the exact event count.
 
-    ``rsd`` 0.01 keeps the estimate well within 5% of the exact count; the
-    sketch is a fixed-size aggregation buffer, so a study of any size costs the
-    same memory.
+    The sketch counts small sets almost exactly in a small buffer and keeps
+    large ones well within 5% (one standard error is 0.6% at 2^14 buckets), so
+    a study of any size costs bounded memory.
     """
     return (events.filter(F.col("study_uid").isNotNull())
             .groupBy("study_uid")
-            .agg(F.approx_count_distinct("instance_uid", rsd).cast("double").alias("instances_estimate"),
+            .agg(F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg("instance_uid", log_buckets)), F.lit(0)).cast("double").alias("instances_estimate"),
                  F.count("*").alias("store_events")))

@@ -38,12 +38,13 @@ def value(tag: Column) -> Column:
 
 def parse_trees(trees: DataFrame) -> DataFrame:
     """Add ``tree`` (parsed document), ``bad_json`` and ``has_study_list`` columns."""
-    parsed = trees.withColumn("tree", F.from_json("doc", TREE_SCHEMA, _JSON_OPTIONS))
-    study_list = F.get_json_object(F.col("doc"), "$.StudyList")
-    is_array = F.coalesce(F.json_array_length(study_list).isNotNull(), F.lit(False))
-    return (parsed.withColumn("bad_json", F.col("doc").isNull() | F.col("tree._corrupt_record").isNotNull()
-                              | F.col("tree").isNull())
-                  .withColumn("has_study_list", is_array))
+    # Within brackets, text after the document makes the whole invalid or a longer array.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")))
+    values = F.size(F.try_variant_get(whole, "$", "array<variant>"))
+    studies = F.try_variant_get(whole, "$[0].StudyList", "array<variant>")
+    return (trees.withColumn("tree", F.from_json("doc", TREE_SCHEMA, _JSON_OPTIONS))
+                 .withColumn("bad_json", ~F.coalesce(values == 1, F.lit(False)))
+                 .withColumn("has_study_list", studies.isNotNull()))
 
 
 def tree_rejects(trees: DataFrame) -> DataFrame:

@@ -29,9 +29,6 @@ from radlog.session import new_work_dir
 from radlog.sources import publish as P
 from radlog.sources.tables import ai_lines, server_lines, study_keys
 
-# Largest number of log files in one batch for which the key scan is narrowed by file name.
-MAX_PRUNED_FILES = 10000
-
 # The collection instant that separates the first batch from the second in the bundled jobs.
 SECOND_BATCH_FROM = dt.datetime(2026, 4, 16, 0, 0, 0)
 
@@ -55,7 +52,8 @@ def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not any(n.startswith("batch=") for n in P.published_children(spark, root)):
         return spark.createDataFrame([], schema)
     columns = [f.split()[0] for f in schema.split(", ")]
-    return spark.read.parquet(root).select(*columns)
+    # The declared schema holds where no batch has stored an event yet.
+    return spark.read.schema(schema).parquet(root).select(*columns)
 
 
 _EVENT_SCHEMA = ("log_file string, line_no bigint, time timestamp_ntz, type string, module string, level string, "
@@ -70,16 +68,14 @@ def merge_store_events(spark: SparkSession, lines: DataFrame, root: str, batch:
 
     Each part is partitioned by log file (one folder per file, rows sorted by
     line), and the existing keys are read only for the log files the batch
-    touches (a short list), so partition pruning skips the rest of the table.
+    touches; their names come from the name column alone, so the batch is parsed once.
     """
     target = f"{root}/batch={batch}"
     if P.is_published(spark, target):
         return False
     events = S.store_events(lines).select(*S.EVENT_COLUMNS)
-    existing = read_parts(spark, root, _EVENT_SCHEMA).select("log_file", "line_no")
-    files = [r["log_file"] for r in events.select("log_file").distinct().limit(MAX_PRUNED_FILES + 1).collect()]
-    if len(files) <= MAX_PRUNED_FILES:
-        existing = existing.filter(F.col("log_file").isin(files))
+    files = lines.select("log_file").distinct()
+    existing = read_parts(spark, root, _EVENT_SCHEMA).select("log_file", "line_no").join(files, "log_file", "left_semi")
     # Ranges of (file, line): a large file is written by several tasks, and each
     # task writes into few file folders.
     new = (events.join(existing, ["log_file", "line_no"], "left_anti")
@@ -151,7 +147,7 @@ def ai_timing_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, root, _TIMING_SCHEMA)
 
 
-_DIMENSION_SCHEMA = "study_uid string, accession_number string"
+_STATE_SCHEMA = "study_uid string, accession_number string, key_file string, kind string"
 
 
 def apply_key_exports(spark: SparkSession, keys: DataFrame, root: str) -> bool:
@@ -159,25 +155,28 @@ def apply_key_exports(spark: SparkSession, keys: DataFrame, root: str) -> bool:
 
     The last row per study over the pending files (by file, then row) replaces
     the dimension's value, NULL included, which equals applying the files one
-    at a time.  The applied file names are published before the dimension
-    version that depends on them; only the list of file names is collected.
+    at a time.  A version holds the dimension and the names of the files applied
+    to it, so one rename publishes both and a stopped run can be rerun.
     """
-    versions = [v for v in _versions(spark, f"{root}/dimension")]
-    applied = (spark.read.parquet(f"{root}/applied/{versions[-1]}") if versions
-               else spark.createDataFrame([], "key_file string"))
+    versions = _versions(spark, root)
+    latest_state = read_latest(spark, root, _STATE_SCHEMA)
+    applied = latest_state.where("kind = 'file'").select("key_file")
     pending = keys.select("key_file").distinct().join(applied, "key_file", "left_anti")
     if pending.limit(1).count() == 0:
         return False
     version = _next_version(versions)
     batch = keys.join(pending, "key_file", "left_semi")
     latest = K.latest_accession_per_study(batch).select("study_uid", "accession_number")
-    if versions:
-        old = spark.read.parquet(f"{root}/dimension/{versions[-1]}")
-        dim = old.join(latest, "study_uid", "left_anti").unionByName(latest)
-    else:
-        dim = latest
-    P.publish(spark, applied.unionByName(pending), f"{root}/applied/{version}")
-    return P.publish(spark, dim, f"{root}/dimension/{version}")
+    dim = read_dimension(spark, root).join(latest, "study_uid", "left_anti").unionByName(latest)
+    files = applied.unionByName(pending)
+    state = (dim.withColumn("kind", F.lit("study"))
+             .unionByName(files.withColumn("kind", F.lit("file")), allowMissingColumns=True))
+    return P.publish(spark, state, f"{root}/{version}", partition_by=["kind"])
+
+
+def read_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The latest study-to-accession dimension at ``root``."""
+    return read_latest(spark, root, _STATE_SCHEMA).where("kind = 'study'").select("study_uid", "accession_number")
 
 
 def study_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,4 +185,4 @@ def study_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "study_keys")
     apply_key_exports(spark, keys, root)
     apply_key_exports(spark, keys, root)
-    return read_latest(spark, f"{root}/dimension", _DIMENSION_SCHEMA)
+    return read_dimension(spark, root)

@@ -21,11 +21,19 @@ log = logging.getLogger(__name__)
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "radlog",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution, UTC wall clock and the UI off."""
-    b = (SparkSession.builder.master(master).appName(app)
-         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str | None = None, app: str = "radlog",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with adaptive execution, UTC wall clock and the UI off.
+
+    The master and the number of shuffle partitions are those given at submit
+    unless they are passed here.
+    """
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = (b
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,12 +49,15 @@ def build_session(master: str = "local[*]", app: str = "radlog",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``; when unset (a local session), a new
-    local folder is created and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``; when unset in a local session, a new
+    local folder is created and registered as the checkpoint folder.  On a
+    cluster executors could not share such a folder, so there it must be set.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="radlog-checkpoints-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
         sc.setCheckpointDir(root)

@@ -34,47 +34,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# Stored bytes per task when a small table is redistributed for parsing.
-SPREAD_BYTES = 256 * 1024
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
-    """Give a scan enough partitions for its size, up to the session's task slots.
-
-    A large table arrives in many files and row groups, so its scan is already
-    split across executors and this is a no-op.  A table stored as a single
-    row group is read by one task; when it holds more than a few hundred
-    kilobytes it is redistributed round-robin so that the per-line parsing
-    after the scan runs in parallel.  Small tables are never spread thinner
-    than ``SPREAD_BYTES`` per task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    target = min(slots, max(1, -(-stored_bytes // SPREAD_BYTES)))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Read table ``name`` from ``folder``, keeping only ``columns`` if given.
 
     Timestamps are read as wall-clock ``timestamp_ntz`` values, as the logs
-    carry no zone.  Only the selected columns are read (and, for a scan with
-    fewer splits than task slots, redistributed).
+    carry no zone.  Only the selected columns are read.
     """
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(folder, name))
     wanted = columns or tuple(f.split()[0] for f in SCHEMAS[name].split(", "))
     types = dict(f.split(" ", 1) for f in SCHEMAS[name].split(", "))
-    return spread(df.select(*[df[c].cast(types[c]).alias(c) if types[c] == "timestamp_ntz" else df[c]
-                              for c in wanted]), _stored_bytes(spark, path))
+    return df.select(*[df[c].cast(types[c]).alias(c) if types[c] == "timestamp_ntz" else df[c] for c in wanted])
 
 
 def server_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

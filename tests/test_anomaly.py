@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from radlog.operators.anomaly import transfer_anomalies
+from radlog.operators.anomaly import series_features, transfer_anomalies
 from radlog.plans import linked
 
 
@@ -35,4 +35,6 @@ def test_planted_slow_and_sparse_series(spark):
 def test_runs_on_tables(spark, small):
     df = linked.transfer_anomaly_model(spark, small)
     rows = df.collect()
-    assert all(r["flag"] in ("slow", "sparse", "normal") for r in rows)
+    assert all(r["flag"] in ("slow", "sparse", "normal", "unscored") for r in rows)
+    facts, events = linked._facts(spark, small), linked._events(spark, small)
+    assert len(rows) == series_features(events, facts).count()
