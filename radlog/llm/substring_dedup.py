@@ -176,14 +176,17 @@ def _replies(keys: DataFrame, samples: bool) -> DataFrame:
 
 def _shared_keys(keys: list[np.ndarray], replies: pa.Table, samples: bool, buckets: int) -> np.ndarray:
     """Those ``keys`` of a block that occur twice in it or also in another block, in order."""
-    distinct, local = _twice(np.concatenate([np.zeros(0, np.uint64), *keys]))
-    sent = dict(zip(*_buckets_of(distinct, buckets)))
-    shared = [local]
+    distinct, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+    shared = counts > 1
+    found, parts = _buckets_of(distinct, buckets)
+    ends = np.cumsum([len(p) for p in parts])
+    places = {b: slice(end - len(p), end) for b, p, end in zip(found.tolist(), parts, ends.tolist())}
     for bucket, of_samples, bits in zip(*(replies.column(c).to_pylist() for c in ("bucket", "samples", "keys"))):
         if of_samples == samples:
-            part = sent[bucket]
-            shared.append(part[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool)])
-    return np.unique(np.concatenate(shared))
+            place = places[bucket]
+            count = place.stop - place.start
+            shared[place] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=count).astype(bool)
+    return distinct[shared]
 
 
 def _candidates(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[tuple[Slice, np.ndarray]]:
@@ -240,15 +243,18 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
 
     def suffixes(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64)]
-        keys += [np.unique(s.keys(at, LENGTH)) for s, at in _candidates(table, replies, buckets)]
+        keys += [s.keys(at, LENGTH) for s, at in _candidates(table, replies, buckets)]
         return _key_rows(table.column("_block")[0].as_py() if len(table) else 0, np.unique(np.concatenate(keys)), False, buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        # Slices are hashed twice, as their hashes take many times the room of the text.
-        shared = _shared_keys([s.keys(at, LENGTH) for s, at in _candidates(table, replies, buckets)],
-                              replies, False, buckets)
-        parts = [_cut(s, at[_holds(shared, s.keys(at, LENGTH))], whole_characters)
-                 for s, at in _candidates(table, replies, buckets)]
+        slices, positions, keys = [], [], []
+        for part, at in _candidates(table, replies, buckets):
+            slices.append(part)
+            positions.append(at.astype(np.int32))
+            keys.append(part.keys(at, LENGTH))
+            part.sums = None  # eight times the room of the text, and not needed again
+        shared = _shared_keys(keys, replies, False, buckets)
+        parts = [_cut(s, at[_holds(shared, k)], whole_characters) for s, at, k in zip(slices, positions, keys)]
         data, kept, removed, spans = (np.concatenate(x) for x in zip(*parts))
         offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
         column = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
