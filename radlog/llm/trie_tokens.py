@@ -38,7 +38,11 @@ class ScoreTrie:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores))
+        # Lengths of the pieces that end in the same two characters.
+        lengths: dict[str, set[int]] = {}
+        for piece in scores:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {end: sorted(found) for end, found in lengths.items() if len(end) == 2}
         self.unknown = min(scores.values()) - 10
         self.clear()
 
@@ -67,10 +71,10 @@ class ScoreTrie:
         size = len(word[end - 1].encode())
         score, count = self.best[path[-1]]
         options = [(score + size * self.unknown, count - size)]
-        for start in range(max(0, end - self.longest), end):
-            piece = self.scores.get(word[start:end])
+        for length in (1, *self.lengths.get(word[max(0, end - 2):end], ())):
+            piece = self.scores.get(word[end - length:end]) if length <= end else None
             if piece is not None:
-                score, count = self.best[path[start]]
+                score, count = self.best[path[end - length]]
                 options.append((score + piece, count - 1))
         return max(options)
 
