@@ -21,7 +21,7 @@ from radlog.llm.corpus import documents
 from radlog.llm.piece_tokens import MARK, marked_words, read_model
 
 # The trie starts anew before a text once it has more nodes than this.
-TRIE_NODES = 400_000
+TRIE_NODES = 700_000
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -34,49 +34,56 @@ def piece_scores(model: bytes) -> dict[str, float]:
 
 
 class ScoreTrie:
-    """Forward scores and token counts of all prefixes of the words inserted so far."""
+    """Forward scores and token counts of all prefixes of the words inserted so far.
+
+    A node is named by its prefix; it holds the best score and the negative
+    number of pieces, so that of equal scores the fewest pieces are larger.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        # Lengths of the pieces that end in the same two characters.
+        # Lengths to look up where a prefix ends in these three characters; two always.
         lengths: dict[str, set[int]] = {}
         for piece in scores:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: sorted(found) for end, found in lengths.items() if len(end) == 2}
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {end: (2, *sorted(found)) for end, found in lengths.items()}
         self.unknown = min(scores.values()) - 10
         self.clear()
 
     def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
-        self.best = [(0.0, 0)]
+        self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
         self.terminal: dict[str, int] = {}
 
     def count(self, word: str) -> int:
         """Pieces in the best segmentation of ``word``; of equal scores the fewest pieces."""
         found = self.terminal.get(word)
         if found is None:
-            path = [0]
-            for end, character in enumerate(word, 1):
-                node = self.children.get((path[-1], character))
-                if node is None:
-                    node = self.children[path[-1], character] = len(self.best)
-                    self.best.append(self._forward(word, end, path))
-                path.append(node)
-            found = self.terminal[word] = -self.best[path[-1]][1]
+            found = self.terminal[word] = self._insert(word)
         return found
 
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        """Best score of ``word[:end]`` and its negative piece count, from the nodes on ``path``."""
-        # A character outside the vocabulary is spelt in its bytes.
-        size = len(word[end - 1].encode())
-        score, count = self.best[path[-1]]
-        options = [(score + size * self.unknown, count - size)]
-        for length in (1, *self.lengths.get(word[max(0, end - 2):end], ())):
-            piece = self.scores.get(word[end - length:end]) if length <= end else None
-            if piece is not None:
-                score, count = self.best[path[end - length]]
-                options.append((score + piece, count - 1))
-        return max(options)
+    def _insert(self, word: str) -> int:
+        """Add the nodes that ``word`` does not share with earlier words; its number of pieces."""
+        path = [self.nodes[""]]
+        while len(path) <= len(word) and (node := self.nodes.get(word[:len(path)])):
+            path.append(node)
+        piece_score, lengths, only_two = self.scores.get, self.lengths.get, (2,)
+        for end in range(len(path), len(word) + 1):
+            score, count = path[-1]
+            piece = piece_score(word[end - 1])
+            if piece is None:  # a character outside the vocabulary is spelt in its bytes
+                size = len(word[end - 1].encode())
+                best = score + size * self.unknown, count - size
+            else:
+                best = score + piece, count - 1
+            for length in lengths(word[end - 3:end], only_two) if end > 2 else range(2, end + 1):
+                if length <= end and (piece := piece_score(word[end - length:end])) is not None:
+                    score, count = path[end - length]
+                    if score + piece >= best[0]:
+                        best = max(best, (score + piece, count - 1))
+            path.append(best)
+            self.nodes[word[:end]] = best
+        return -path[-1][1]
 
 
 def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -91,7 +98,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text"):
-                if len(trie.best) > TRIE_NODES:
+                if len(trie.nodes) > TRIE_NODES:
                     trie.clear()
                 text = text.as_py()
                 found = [MARK + w.replace(" ", MARK) for w in marked_words(text)] if text else []
