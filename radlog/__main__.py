@@ -6,7 +6,7 @@
     python -m radlog series-catalog    --tables DIR --output OUT [--rejects OUT2]
     python -m radlog enrich            --tables DIR --output OUT
     python -m radlog series-log-table  --tables DIR --output OUT
-    python -m radlog collect-results   --tables DIR --output OUT
+    python -m radlog collect-results   --tables DIR --output OUT [--rejects OUT2]
 
 ``--master`` picks the Spark master when the job is not started by
 ``spark-submit``.  Reports are written as folders of CSV or Parquet part files.
@@ -16,20 +16,23 @@ from __future__ import annotations
 
 import argparse
 
-from radlog.operators import results as stats
 from radlog.plans import ai, archive, linked, receiver, results, series_logs
 from radlog.session import build_session
-from radlog.sources import publish
+from radlog.sources import sinks
 from radlog.sources.tables import processed_files
 
 
 def _collect(spark, tables, output, rejects=None):
-    """One collection run into the table folder OUTPUT: the next run number, all files visible."""
+    """The next collection run into the table folder OUTPUT, all files visible.
+
+    The grown table is exported beside the runs as CSV; REJECTS gets the paths
+    of the files that could not be loaded, one per line.
+    """
     processed = processed_files(spark, tables, "path", "is_dir", "length", "modified_at", "content")
-    rows, _ = stats.parse_stats(stats.stats_files(processed))
-    columns = stats.discover_columns(rows)
-    run = len(publish.published_children(spark, f"{output}/counts")) + 1
-    results.collect_run(spark, processed, output, run, columns)
+    results.collect_run(spark, processed, f"{output}/runs", results.next_run(spark, f"{output}/runs"))
+    sinks.write_csv(results.collected_table(spark, f"{output}/runs"), f"{output}/csv")
+    if rejects:
+        sinks.write_lines(results.collection_errors(spark, f"{output}/runs").distinct(), "path", rejects)
 
 
 COMMANDS = {
