@@ -186,6 +186,24 @@ def unprocessed_accessions(events: DataFrame, report: DataFrame) -> DataFrame:
     return acc.join(report.select("accession").distinct(), "accession", "left_anti")
 
 
+def receiver_tree_series_diff(events: DataFrame, study_series: DataFrame) -> DataFrame:
+    """Series of received studies that only the receiver logged or only the study tree lists.
+
+    Studies without a tree, or never received, are left out.  UIDs are compared
+    as exact text; missing ones are ignored.
+    """
+    logged = events.select("study_uid", "series_uid").distinct()
+    listed = (study_series.join(logged.select("study_uid"), "study_uid", "left_semi")
+              .select("study_uid", F.explode(F.array_distinct("series_uids")).alias("series_uid")))
+    logged = logged.join(study_series.select("study_uid"), "study_uid", "left_semi")
+    sides = logged.withColumn("_logged", F.lit(1)).unionByName(listed.withColumn("_logged", F.lit(0)))
+    return (sides.filter(F.col("series_uid").isNotNull())
+            .groupBy("study_uid", "series_uid").agg(F.count("*").alias("_sides"), F.max("_logged").alias("_logged"))
+            .filter(F.col("_sides") == 1)
+            .select("study_uid", "series_uid",
+                    F.when(F.col("_logged") == 1, F.lit("logs_only")).otherwise(F.lit("tree_only")).alias("side")))
+
+
 def receiver_node_load(events: DataFrame) -> DataFrame:
     """Per receiver node (from the log file name) and clock hour: events, studies, instances.
 

@@ -241,3 +241,27 @@ SELECT regexp_extract(log_file, '_([^_]+?)(\\.log)?$', 1) AS node, date_trunc('h
                            THEN (study_uid, series_uid, instance_uid) END) AS instances
 FROM ({STORE_EVENTS_SQL}) e GROUP BY 1, 2
 """
+
+# Study trees with later exports in place of the files of the same name.
+_CURRENT_TREES = """
+SELECT file_name, doc FROM tree_updates
+UNION ALL
+SELECT file_name, doc FROM study_trees WHERE file_name NOT IN (SELECT file_name FROM tree_updates WHERE file_name IS NOT NULL)
+"""
+
+# Series of received studies on one side only of the receiver logs and the latest trees.
+RECEIVER_TREE_SERIES_DIFF_SQL = f"""
+WITH current_trees AS ({_CURRENT_TREES}),
+entries AS (SELECT substr(file_name, 1, length(file_name) - 5) AS study_uid, entry_no, st
+            FROM ({_ENTRIES.replace("FROM study_trees", "FROM current_trees")}) e
+            WHERE file_name = json_extract_string(st, '$.StudyInstanceUID.Value[0]') || '.json'),
+last AS (SELECT study_uid, arg_max(st, entry_no) AS st FROM entries GROUP BY 1),
+ev AS (SELECT DISTINCT study_uid, series_uid FROM ({STORE_EVENTS_SQL}) s WHERE study_uid IN (SELECT study_uid FROM last)),
+listed AS (SELECT DISTINCT study_uid, unnest(json_extract_string(st, '$.SeriesList[*].SeriesInstanceUID.Value[0]')) AS series_uid
+           FROM last WHERE study_uid IN (SELECT study_uid FROM ev))
+SELECT study_uid, series_uid, 'logs_only' AS side
+FROM (SELECT * FROM ev WHERE series_uid IS NOT NULL EXCEPT SELECT * FROM listed)
+UNION ALL
+SELECT study_uid, series_uid, 'tree_only' AS side
+FROM (SELECT * FROM listed WHERE series_uid IS NOT NULL EXCEPT SELECT * FROM ev)
+"""

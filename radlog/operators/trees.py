@@ -113,6 +113,16 @@ def _stem(file_name: Column) -> Column:
     return F.when(file_name.endswith(".json"), F.expr("substr(file_name, 1, length(file_name) - 5)"))
 
 
+def study_series(trees: DataFrame) -> DataFrame:
+    """From files named ``<study_uid>.json``: the series UIDs listed by the last matching entry."""
+    study = F.col("study")
+    entries = (study_entries(trees).withColumn("study_uid", _stem(F.col("file_name")))
+               .filter(value(study["StudyInstanceUID"]) == F.col("study_uid")))
+    uids = F.transform(F.coalesce(study["SeriesList"], F.array()), lambda s: value(s["SeriesInstanceUID"]))
+    return (entries.select("study_uid", "entry_no", uids.alias("uids"))
+            .groupBy("study_uid").agg(F.max_by("uids", "entry_no").alias("series_uids")))
+
+
 def tree_study_facts(trees: DataFrame) -> DataFrame:
     """From files named ``<study_uid>.json``: the matching study's code, accession,
     last series' institution and listed instance total; the last matching entry wins."""

@@ -18,7 +18,9 @@ from radlog.plans import series_logs
 from radlog.plans.ai import parsed_jobs
 from radlog.session import checkpoint_root
 from radlog.sources import sinks
-from radlog.sources.tables import ai_lines, archive_files, processed_files, server_lines, study_keys, study_trees
+from radlog.sources.tables import (
+    ai_lines, archive_files, current_trees, processed_files, server_lines, study_keys, study_trees,
+)
 
 _LINE_COLS = ("log_file", "line_no", "line")
 
@@ -201,6 +203,11 @@ def run_enrichment(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return events
 
 
+def receiver_tree_series_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Series on one side only of the receiver logs and the latest study trees."""
+    return LK.receiver_tree_series_diff(_raw_events(spark, folder), TR.study_series(current_trees(spark, folder)))
+
+
 def receiver_node_load(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly store events, studies and instances per receiver node."""
     return LK.receiver_node_load(_events(spark, folder))

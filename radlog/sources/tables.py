@@ -18,12 +18,14 @@ STUDY_TREES = "study_trees"
 STUDY_KEYS = "study_keys"
 ARCHIVE_FILES = "archive_files"
 PROCESSED_FILES = "processed_files"
+TREE_UPDATES = "tree_updates"
 
 # Declared schemas, so an empty or missing column never changes a job's output.
 SCHEMAS = {
     SERVER_LOG_LINES: "log_file string, line_no bigint, line string, collected_at timestamp_ntz",
     AI_LOG_LINES: "log_file string, line_no bigint, line string, collected_at timestamp_ntz",
     STUDY_TREES: "file_name string, doc string",
+    TREE_UPDATES: "file_name string, doc string",
     STUDY_KEYS: "key_file string, row_no bigint, study_uid string, accession_number string",
     ARCHIVE_FILES: "path string, is_dir boolean, length bigint, header binary",
     PROCESSED_FILES: "path string, is_dir boolean, length bigint, modified_at timestamp_ntz, content string",
@@ -58,6 +60,12 @@ def study_trees(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, STUDY_TREES, *columns)
 
 
+def current_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Study trees with the files exported again later in place of those of the same name."""
+    updates = read_table(spark, folder, TREE_UPDATES)
+    return read_table(spark, folder, STUDY_TREES).join(updates, "file_name", "left_anti").unionByName(updates)
+
+
 def study_keys(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, STUDY_KEYS, *columns)
 

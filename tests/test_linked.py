@@ -29,6 +29,7 @@ CASES = [
     ("end_to_end_turnaround", J.end_to_end_turnaround, Q.END_TO_END_TURNAROUND_SQL),
     ("unprocessed_accessions", J.unprocessed_accessions, Q.UNPROCESSED_ACCESSIONS_SQL),
     ("enriched_store_events", J.enriched_store_events, Q.ENRICHED_STORE_EVENTS_SQL),
+    ("receiver_tree_series_diff", J.receiver_tree_series_diff, Q.RECEIVER_TREE_SERIES_DIFF_SQL),
     ("receiver_node_load", J.receiver_node_load, Q.RECEIVER_NODE_LOAD_SQL),
 ]
 
