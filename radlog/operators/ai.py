@@ -193,13 +193,17 @@ def distinct_worker_lines(lines: DataFrame) -> DataFrame:
 
 
 def failure_details(parsed: DataFrame) -> DataFrame:
-    """ERROR job lines with their tracebacks, from :func:`distinct_worker_lines` output."""
+    """ERROR job lines with their tracebacks, from :func:`distinct_worker_lines` output.
+
+    Only lines that follow an ERROR job line are gathered, not dumps after others.
+    """
     p = with_last_marker(parsed, "log_file", "line_no", F.col("parsable"), "owner")
     errors = p.filter(F.col("parsable") & F.col("accession").isNotNull() & (F.col("level") == "ERROR"))
     tails = (p.filter(~F.col("parsable") & F.col("owner").isNotNull())
-             .groupBy("log_file", F.col("owner").alias("line_no"))
-             .agg(F.sort_array(F.collect_list(F.struct("line_no", L.rstrip(F.col("line")).alias("t"))))
-                  .alias("_tb")))
+             .select("log_file", F.col("owner").alias("line_no"),
+                     F.struct("line_no", L.rstrip(F.col("line")).alias("t")).alias("_line"))
+             .join(errors.select("log_file", "line_no"), ["log_file", "line_no"], "left_semi")
+             .groupBy("log_file", "line_no").agg(F.sort_array(F.collect_list("_line")).alias("_tb")))
     tails = tails.select("log_file", "line_no",
                          F.array_join(F.transform("_tb", lambda x: x["t"]), "\n").alias("traceback"))
     return (errors.join(tails, ["log_file", "line_no"], "left")

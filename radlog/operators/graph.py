@@ -32,6 +32,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Number and combined hash of distinct edges, equal for equal edge lists."""
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Map every node of ``edges`` (columns ``u``, ``v`` of one type) to its component's smallest node.
 
@@ -41,11 +46,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     e = edges.select("u", "v").filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     e = e.filter(F.col("u") != F.col("v"))
+    state = _state(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, state = state, _state(e)
+        if state == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
