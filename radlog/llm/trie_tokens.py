@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from radlog.llm.corpus import documents
 from radlog.llm.piece_tokens import MARK, marked_words, read_model
 
-# The trie starts anew before a text once it has more nodes than this.
+# The trie starts anew before a word once it has more nodes than this.
 TRIE_NODES = 700_000
+# Longest prefix with a node; what follows in a longer word is scored without the trie.
+NODE_CHARS = 64
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -38,6 +40,8 @@ class ScoreTrie:
 
     A node is named by its prefix; it holds the best score and the negative
     number of pieces, so that of equal scores the fewest pieces are larger.
+    Text without spaces is one word, however long: behind its first
+    ``NODE_CHARS`` characters only the scores that a piece can reach are held.
     """
 
     def __init__(self, scores: dict[str, float]):
@@ -48,6 +52,7 @@ class ScoreTrie:
             if len(piece) > 2:
                 lengths.setdefault(piece[-3:], set()).add(len(piece))
         self.lengths = {end: (2, *sorted(found)) for end, found in lengths.items()}
+        self.longest = max(2, *map(len, scores))
         self.unknown = min(scores.values()) - 10
         self.clear()
 
@@ -59,7 +64,11 @@ class ScoreTrie:
         """Pieces in the best segmentation of ``word``; of equal scores the fewest pieces."""
         found = self.terminal.get(word)
         if found is None:
-            found = self.terminal[word] = self._insert(word)
+            if len(self.nodes) > TRIE_NODES:
+                self.clear()
+            found = self._insert(word)
+            if len(word) <= NODE_CHARS:
+                self.terminal[word] = found
         return found
 
     def _insert(self, word: str) -> int:
@@ -78,11 +87,14 @@ class ScoreTrie:
                 best = score + piece, count - 1
             for length in lengths(word[end - 3:end], only_two) if end > 2 else range(2, end + 1):
                 if length <= end and (piece := piece_score(word[end - length:end])) is not None:
-                    score, count = path[end - length]
+                    score, count = path[-length]
                     if score + piece >= best[0]:
                         best = max(best, (score + piece, count - 1))
             path.append(best)
-            self.nodes[word[:end]] = best
+            if end <= NODE_CHARS:
+                self.nodes[word[:end]] = best
+            elif len(path) > 100 * self.longest:
+                del path[:-self.longest]
         return -path[-1][1]
 
 
@@ -98,8 +110,6 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text"):
-                if len(trie.nodes) > TRIE_NODES:
-                    trie.clear()
                 text = text.as_py()
                 found = [MARK + w.replace(" ", MARK) for w in marked_words(text)] if text else []
                 words.append(len(found))

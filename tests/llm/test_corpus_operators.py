@@ -109,6 +109,21 @@ def test_trie_counts_match_word_by_word_segmentation():
         assert trie.count(word) == -best(word)[1]
 
 
+def test_long_text_without_spaces_is_counted():
+    scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -4.0, "abba": -5.5}
+    trie = trie_tokens.ScoreTrie(scores)
+    word = "▁" + "".join(random.Random(8).choices("ab漢", k=100_000))
+    best = [(0.0, 0)]
+    for end in range(1, len(word) + 1):
+        size = len(word[end - 1].encode())
+        options = [(best[-1][0] + size * trie.unknown, best[-1][1] - size)] if word[end - 1] not in scores else []
+        options += [(best[end - n][0] + scores[word[end - n:end]], best[end - n][1] - 1)
+                    for n in (1, 2, 4) if n <= end and word[end - n:end] in scores]
+        best.append(max(options))
+    assert trie.count(word) == trie.count(word) == -best[-1][1]
+    assert sum(map(len, trie.nodes)) + sum(map(len, trie.terminal)) < 10_000
+
+
 def test_simhash_classes(spark, docs):
     rng = random.Random(3)
     near = [0, 1, 3, 7, 1 << 63, 1 << 40 | 1 << 20, 1 << 40, *(rng.getrandbits(64) for _ in range(50))]
