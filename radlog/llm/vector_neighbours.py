@@ -21,9 +21,11 @@ from radlog.llm.components import connected_components
 from radlog.llm.corpus import materialize, read_corpus_table
 
 MIN_COSINE = 0.9
-TABLES = 20
-PROJECTIONS = 12
-STEP = 2.0
+# Two vectors at the least cosine share a bucket of one table with a chance of
+# 0.15, and a bucket of any table with a chance of 0.9999.
+TABLES = 60
+PROJECTIONS = 15
+STEP = 3.0
 # Vectors in a block; a larger bucket is split.
 BLOCK = 512
 SEED = 10
@@ -104,13 +106,18 @@ def _compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, copies, block = (group.column(c).to_numpy() for c in ("vector_key", "copies", "part"))
     units = _units(_lists(group.column("embedding"), len(keys)))
     near = np.triu(units @ units.T >= MIN_COSINE, 1)
+    if low != high:
+        near &= block[:, None] != block
     a, b = np.nonzero(near)
     if len(a):
-        marks = _lists(group.column("signature"), len(keys))
-        new = block[a] != block[b] if low != high else np.ones(len(a), bool)
+        # Signatures are worked out again for linked vectors only, which is cheaper than sending them along.
+        linked, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+        marks = signatures(units[linked])
+        x, y = places[:len(a)], places[len(a):]
         for earlier in range(table):
-            new &= marks[a, earlier] != marks[b, earlier]
-        a, b = np.concatenate([a[new], b[new]]), np.concatenate([b[new], a[new]])
+            new = marks[x, earlier] != marks[y, earlier]
+            x, y = x[new], y[new]
+        a, b = linked[np.concatenate([x, y])], linked[np.concatenate([y, x])]
     neighbours = np.bincount(a, copies[b], len(keys)).astype(np.int64)
     found = neighbours > 0
     return keys[found], neighbours[found], _component_labels(keys, a, b)[found]
@@ -143,7 +150,7 @@ def find_links(vectors: DataFrame) -> DataFrame:
         F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     members = (places.join(sizes, bucket).withColumn("part", own)
                .select(*bucket, "vector_key", "part", F.inline(pairs).alias("low", "high")))
-    carried = vectors.select("vector_key", "copies", "embedding").join(signed.select("vector_key", "signature"), "vector_key")
+    carried = vectors.select("vector_key", "copies", "embedding")
     return (members.join(carried, "vector_key").repartition(*GROUP).sortWithinPartitions(*GROUP)
             .mapInArrow(_linked, "vector_key long, neighbours long, label long"))
 

@@ -213,6 +213,21 @@ def test_vector_links(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
 
 
+def test_vectors_just_above_the_least_cosine_are_linked(spark):
+    rng = np.random.default_rng(6)
+    ones = rng.normal(size=(1500, 64))
+    ones /= np.linalg.norm(ones, axis=1, keepdims=True)
+    across = rng.normal(size=ones.shape)
+    across -= (across * ones).sum(axis=1, keepdims=True) * ones
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosines = rng.uniform(0.9001, 0.92, (len(ones), 1))
+    vectors = np.concatenate([ones, cosines * ones + np.sqrt(1 - cosines ** 2) * across])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = vector_neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    linked = found.where("vec_id >= 1500 and n_links = 1 and component_id = vec_id - 1500").count()
+    assert linked >= 0.998 * len(ones)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     idf = license_scan.license_word_idf(none)
