@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from radlog.llm import packing, quality_lines, simhash, substring_dedup, toxicity
-from radlog.llm.corpus import read_corpus_table
+from radlog.llm.corpus import materialize, read_corpus_table
 from radlog.session import new_work_dir
 
 
@@ -45,13 +44,19 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates."""
-    kept = (simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    rows = _wrapped(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "leftsemi")
-    # Repeated rows share an id; one of them stays.
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return _unwrapped(rows.withColumn("copy", copy).where("copy = 1"), docs.columns, F.col("text"))
+    """One document of each class of near duplicates.
+
+    That with the smallest id stays, and of several with this id, or without
+    any id, that with the smallest digest of its text.
+    """
+    rows = _wrapped(docs).withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    marked = materialize(simhash.fingerprints(rows, keep=("digest",)))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")).alias("first")
+    kept = materialize(marked.join(simhash.fingerprint_classes(marked), "fingerprint").groupBy("component").agg(first)
+                       .select("component", F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")))
+    # Rows repeated with id and text are all found; one of them stays.
+    return _unwrapped(rows.dropDuplicates(["component"]), docs.columns, F.col("text"))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

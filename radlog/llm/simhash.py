@@ -48,16 +48,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (signed 64-bit) of each row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``keep`` columns and ``fingerprint`` (signed 64-bit) of each row of ``docs``."""
+    rows = docs.select(F.col("doc_id").cast("long"), *keep, "text")
+    kept = ["doc_id", *keep]
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")),
                                  np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(values.view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+            yield pa.record_batch([*map(batch.column, kept), pa.array(values.view(np.int64))], [*kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return rows.mapInArrow(hashed, rows.select(*kept, F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
 def _spanning_links(group: list[int], flips: list[int]) -> Iterator[tuple[int, int]]:
@@ -106,6 +108,21 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     return postings.mapInArrow(linked, "a long, b long")
 
 
+def fingerprint_classes(marked: DataFrame) -> DataFrame:
+    """``fingerprint, component, component_id`` for each fingerprint of the rows of ``marked``.
+
+    ``component`` names the class and is never null; ``component_id`` is the
+    smallest ``doc_id`` in it, null if none of its documents has an id.
+    """
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    labels = connected_components(fingerprint_links(distinct))
+    rooted = (distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
+    rooted = materialize(rooted)
+    ids = materialize(rooted.groupBy("component").agg(F.min("least_id").alias("component_id")))
+    return materialize(rooted.join(ids, "component").select("fingerprint", "component", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs``.
 
@@ -116,14 +133,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     gives an empty result; other columns of ``docs`` are not used.
     """
     marked = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    labels = connected_components(fingerprint_links(distinct))
-    rooted = (distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
-    rooted = materialize(rooted)
-    ids = materialize(rooted.groupBy("component").agg(F.min("least_id").alias("component_id")))
-    classes = materialize(rooted.join(ids, "component").select("fingerprint", "component_id"))
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(fingerprint_classes(marked), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

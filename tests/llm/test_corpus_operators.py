@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from radlog.llm import (
     components, license_scan, packing, piece_tokens, quality_lines, quotes, simhash, substring_dedup, toxicity,
     trie_tokens, vector_neighbours,
@@ -228,6 +229,16 @@ def test_vectors_just_above_the_least_cosine_are_linked(spark):
     assert linked >= 0.998 * len(ones)
 
 
+def test_one_document_of_each_class_stays(spark):
+    prose = [t for t in _texts() if t and len(t) > 300][:5]
+    ids = [None, None, None, 7, 7]
+    rows = [(i, t, "en") for i, t in zip(ids, prose)] + [(None, prose[0], "en"), (9, prose[1], "en"), (7, prose[3], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert _rows(found) == Counter([(None, prose[0], "en"), (9, prose[1], "en"), (None, prose[2], "en"),
+                                    (7, prose[3], "en"), (7, prose[4], "en")])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     idf = license_scan.license_word_idf(none)
