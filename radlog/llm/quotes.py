@@ -1,11 +1,10 @@
 """Conversations from messages that quote what they answer.
 
-Quoted lines start with one ``>`` for each level.  The text at level one is
-what a message answers, the deepest level is what its conversation began with.
-Quoted passages are normalised and hashed, and joined to the messages that
-wrote them, which gives each message its parent and its conversation without
-walking along replies.  The quotes are then dropped.  Everything is built-in
-column expressions.
+Quoted lines start with one ``>`` for each level; the text at level one is what
+a message answers.  The text of each level is normalised and hashed, and joined
+to the messages that wrote it.  Conversations are the connected components
+of the links from messages to what they answer.  The quotes are then dropped.
+Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -13,20 +12,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radlog.llm.components import connected_components
 from radlog.llm.corpus import computed_once, materialize
 
 QUOTE = r"^(?:[ \t]*>)+"
 
 
-def _passage(lines: Column, level: Column | int) -> Column:
-    """Text of the lines at one quote level."""
-    return F.array_join(F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.text), "\n")
+def _level_lines(lines: Column, level: Column) -> Column:
+    """The lines of one quote level without white space and in lower case; other lines are empty."""
+    return F.transform(lines, lambda x: F.when(x.level == level, F.lower(F.regexp_replace(x.text, r"\s+", ""))).otherwise(""))
 
 
-def _passage_hash(text: Column) -> Column:
-    """Hash of a passage that white space and letter case do not change; null if nothing is left."""
-    normal = F.lower(F.regexp_replace(text, r"\s+", ""))
-    return F.when(normal != "", F.sha2(normal, 256))
+def _passages(level_lines: str) -> Column:
+    """``whole, hash`` of the whole text of a level."""
+    lines = F.col(level_lines)
+    found = F.transform(F.array(F.array_join(lines, "")), lambda t: F.struct(F.lit(True).alias("whole"), t.alias("text")))
+    return F.transform(F.filter(found, lambda x: x.text != ""), lambda x: F.struct(
+        x.whole.alias("whole"), F.xxhash64(x.text, x.whole).alias("hash")))
+
+
+def _levelled(messages: DataFrame) -> DataFrame:
+    """``source``, which equal rows share, the columns of ``messages`` but its text, and the ``lines`` with their levels."""
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"[ \t]", "")).alias("level"),
+        F.regexp_replace(line, QUOTE + " ?", "").alias("text")))
+    source = F.xxhash64("thread", F.isnull("thread"), "message_id", "text")
+    return computed_once(messages.select("message_id", "thread", "role", source.alias("source"), lines.alias("lines")), ["lines"])
+
+
+def _quoted_levels(lines: str) -> Column:
+    """Levels of the quoted lines that are not blank."""
+    quoted = F.filter(lines, lambda x: (x.level > 0) & x.text.rlike(r"\S"))
+    return F.array_distinct(F.transform(quoted, lambda x: x.level))
+
+
+def _authors(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """``source, level, author`` of the nearest level of each source with a known author.
+
+    That is the message whose whole text is quoted, or else the one with most
+    of the quoted passages; of several the one with the smallest id.
+    """
+    passages = quotes.select("source", "message_id", "level", F.col("thread").alias("quoting_thread"),
+                             F.inline("passages").alias("whole", "quoted_hash"))
+    # A message is no answer to itself.
+    author = (F.when(~F.col("least").eqNullSafe(F.col("message_id")), F.col("least"))
+              .when(F.col("greatest") != F.col("least"), F.col("greatest")))
+    votes = (passages.join(written, F.col("thread").eqNullSafe(F.col("quoting_thread")) & (F.col("hash") == F.col("quoted_hash")))
+             .select("source", "level", "whole", author.alias("author")).where("author is not null")
+             .groupBy("source", "level", "author").agg(F.max("whole").alias("whole"), F.count("*").alias("passages")))
+    best = F.min(F.struct("level", (~F.col("whole")).alias("part"), (-F.col("passages")).alias("fewer"), "author"))
+    return votes.groupBy("source").agg(best.alias("best")).select("source", "best.level", "best.author")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -35,36 +70,40 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``messages`` holds ``message_id, thread, role, text``; quotes are looked up
     within a ``thread`` (a mailing list or subject).  Returns ``message_id,
     thread, role, conversation_id, parent_id, depth, reply``: a conversation is
-    in reply order when sorted by ``depth, message_id``.  Of several messages
-    with the quoted text the one with the smallest id counts.  A message that
-    quotes nothing, or only text that no message has, begins a conversation.
-    Null and empty texts give an empty reply; repeated rows are returned as
-    often as they come; an empty table gives an empty result; other columns
-    are not used.
+    named by its smallest id, and in reply order when sorted by ``depth,
+    message_id``.  The parent is the message with most of the quoted passages,
+    of several that with the smallest id.  If the text at level one is blank or
+    no message has it, the next level with a known author still gives the
+    conversation.  A message that quotes nothing, or only text that no message
+    has, begins a conversation.  Null and empty texts give an empty reply;
+    repeated rows are returned as often as they come; an empty table gives an
+    empty result; other columns are not used.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"[ \t]", "")).alias("level"),
-        F.regexp_replace(line, QUOTE + " ?", "").alias("text")))
-    levelled = (messages.select("message_id", "thread", "role", lines.alias("lines"))
-                .withColumn("depth", F.array_max(F.transform("lines", lambda x: x.level))))
-    parsed = levelled.select(
-        "message_id", "thread", "role", "depth", F.btrim(_passage(F.col("lines"), 0), F.lit(" \t\r\n")).alias("reply"),
-        F.when(F.col("depth") > 0, _passage_hash(_passage(F.col("lines"), 1))).alias("answered"),
-        F.when(F.col("depth") > 0, _passage_hash(_passage(F.col("lines"), F.col("depth")))).alias("began"))
-    parsed = computed_once(parsed, ["depth", "reply", "answered", "began"])
-    # One row for each distinct text of a thread, so that a common text multiplies nothing.
-    written = materialize(parsed.select("thread", _passage_hash(F.col("reply")).alias("hash"), "message_id")
-                          .where("hash is not null").groupBy("thread", "hash").agg(F.min("message_id").alias("author")))
-
-    def authors(hash_column: str, name: str) -> DataFrame:
-        return written.select(F.col("thread").alias(f"{name}_thread"), F.col("hash").alias(hash_column),
-                              F.col("author").alias(name))
-
-    linked = parsed
-    for hash_column, name in (("answered", "parent_id"), ("began", "root_id")):
-        found = authors(hash_column + "_hash", name)
-        linked = linked.join(found, F.col("thread").eqNullSafe(found[f"{name}_thread"])
-                             & (F.col(hash_column) == found[hash_column + "_hash"]), "left")
-    return linked.select(
-        "message_id", "thread", "role", F.coalesce("root_id", "parent_id", "message_id").alias("conversation_id"),
-        "parent_id", F.when(F.coalesce("root_id", "parent_id").isNull(), 0).otherwise(F.col("depth")).alias("depth"), "reply")
+    levelled = _levelled(messages)
+    reply = F.array_join(F.transform(F.filter("lines", lambda x: x.level == 0), lambda x: x.text), "\n")
+    parsed = computed_once(levelled.select(
+        "*", F.array_max(F.transform("lines", lambda x: x.level)).alias("depth"), F.btrim(reply, F.lit(" \t\r\n")).alias("reply"),
+        F.array_min(_quoted_levels("lines")).alias("level"), _level_lines(F.col("lines"), F.lit(0)).alias("own")),
+        ["depth", "reply", "level", "own"])
+    parsed = computed_once(parsed.withColumn("answered", F.when(
+        F.col("level").isNotNull(), _level_lines(F.col("lines"), F.col("level")))), ["answered"])
+    parsed = materialize(parsed.select("source", "message_id", "thread", "role", "depth", "reply", "level",
+                                       _passages("own").alias("own"), _passages("answered").alias("passages")))
+    # One row for each distinct passage of a thread, so that a common text multiplies nothing.
+    written = materialize(parsed.where("message_id is not null").select("thread", "message_id", F.inline("own").alias("whole", "hash"))
+                          .groupBy("thread", "hash").agg(F.min("message_id").alias("least"), F.max("message_id").alias("greatest")))
+    links = materialize(_authors(parsed.where("level is not null"), written))
+    lost = materialize(parsed.where("level < depth").join(links, "source", "leftanti").select("source").distinct())
+    if not lost.isEmpty():
+        deeper = (_levelled(messages).join(lost, "source", "leftsemi")
+                  .select("source", "message_id", "thread", "lines", F.explode(_quoted_levels("lines")).alias("level")))
+        deeper = computed_once(deeper.withColumn("answered", _level_lines(F.col("lines"), F.col("level"))), ["answered"])
+        links = materialize(links.union(_authors(deeper.withColumn("passages", _passages("answered")), written)))
+
+    linked = materialize(parsed.drop("own", "passages", "level").join(links, "source", "left"))
+    components = connected_components(linked.select("message_id", "author"), "message_id", "author")
+    member = F.coalesce("author", "message_id")
+    return linked.withColumn("member", member).join(components, F.col("member") == F.col("node"), "left").select(
+        "message_id", "thread", "role", F.coalesce("component", "member").alias("conversation_id"),
+        F.when(F.col("level") == 1, F.col("author")).alias("parent_id"),
+        F.when(F.col("author").isNull(), 0).otherwise(F.col("depth")).alias("depth"), "reply")

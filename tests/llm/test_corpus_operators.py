@@ -198,6 +198,15 @@ def test_quotes_link_replies(spark):
         (5, 5, None, 0, "First mail"), (6, 6, None, 0, "")}
 
 
+def test_conversations_follow_replies(spark):
+    # Made-up mail for the test: each message quotes only the one before, one skips a blank message.
+    rows = [(1, "t", "a", "First"), (2, "t", "b", "Second\n> First"), (3, "t", "a", "Third\n> Second"),
+            (4, "t", "b", "\n> Third"), (5, "t", "a", "Fifth\n> \n> > Third"), (6, "t", "b", "Sixth\n> lost\n> > gone\n> > > Fifth")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "message_id long, thread string, role string, text string"))
+    assert {(r.message_id, r.conversation_id, r.parent_id) for r in found.collect()} == {
+        (1, 1, None), (2, 1, 1), (3, 1, 2), (4, 1, 3), (5, 1, None), (6, 1, None)}
+
+
 def test_vector_links(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(40, 16))
