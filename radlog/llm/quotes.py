@@ -1,8 +1,9 @@
 """Conversations from messages that quote what they answer.
 
 Quoted lines start with one ``>`` for each level; the text at level one is what
-a message answers.  The text of each level is normalised and hashed, and joined
-to the messages that wrote it.  Conversations are the connected components
+a message answers.  The text of each level is normalised and hashed as a whole,
+by paragraph and by line, and joined to the messages that wrote it, so a part
+of a message is enough to find it.  Conversations are the connected components
 of the links from messages to what they answer.  The quotes are then dropped.
 Everything is built-in column expressions.
 """
@@ -24,9 +25,12 @@ def _level_lines(lines: Column, level: Column) -> Column:
 
 
 def _passages(level_lines: str) -> Column:
-    """``whole, hash`` of the whole text of a level."""
+    """``whole, hash`` of the whole text of a level, and of each of its paragraphs and lines."""
     lines = F.col(level_lines)
-    found = F.transform(F.array(F.array_join(lines, "")), lambda t: F.struct(F.lit(True).alias("whole"), t.alias("text")))
+    paragraphs = F.split(F.array_join(F.transform(lines, lambda t: F.when(t == "", "\n").otherwise(t)), ""), "\n")
+    found = F.concat(
+        F.transform(F.array(F.array_join(lines, "")), lambda t: F.struct(F.lit(True).alias("whole"), t.alias("text"))),
+        F.transform(F.array_union(lines, paragraphs), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("text"))))
     return F.transform(F.filter(found, lambda x: x.text != ""), lambda x: F.struct(
         x.whole.alias("whole"), F.xxhash64(x.text, x.whole).alias("hash")))
 

@@ -207,6 +207,16 @@ def test_conversations_follow_replies(spark):
         (1, 1, None), (2, 1, 1), (3, 1, 2), (4, 1, 3), (5, 1, None), (6, 1, None)}
 
 
+def test_parts_of_a_message_find_it(spark):
+    # Made-up mail for the test.
+    rows = [(1, "t", "a", "Hello all"), (2, "t", "a", "Hello all\n\nOne plan is\nthis.\n\nAnother is that.\nWhich one?"),
+            (3, "t", "b", "> One plan is this.\nNo.\n> Which one?\nThe other."), (4, "t", "c", "> Hello all\n> Another is that.\n> Which one?\nBoth."),
+            (5, "t", "d", "> Hello all\nHello all")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "message_id long, thread string, role string, text string"))
+    assert {(r.message_id, r.conversation_id, r.parent_id) for r in found.collect()} == {
+        (1, 1, None), (2, 2, None), (3, 2, 2), (4, 2, 2), (5, 1, 1)}
+
+
 def test_vector_links(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(40, 16))
