@@ -208,6 +208,18 @@ def _union(parts: list[CountTransducer]) -> CountTransducer:
     return CountTransducer(words, levels)
 
 
+def _packed(transducer: CountTransducer) -> list[bytes]:
+    """The state columns, byte position by byte position, as these compress well; parents as steps."""
+    columns = [a for parent, word, count in transducer.levels for a in (np.diff(parent, prepend=0), word, count)]
+    return [a.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes() for a in columns]
+
+
+def _unpacked(words: bytes, states: list[bytes]) -> CountTransducer:
+    columns = [np.frombuffer(s, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel() for s in states]
+    parents = [np.cumsum(c, dtype=np.int64) for c in columns[::3]]
+    return CountTransducer(words.split(b" "), list(zip(parents, columns[1::3], columns[2::3])))
+
+
 def _path(transducer: CountTransducer, phrase: Phrase) -> Iterator[int]:
     """The states that reading ``phrase`` passes through, one for each depth."""
     state = 0
@@ -267,9 +279,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT,
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, shard in shards.items():
                 for number, part in shard.transducers(bounds.get(lang, [])):
-                    states = [a.astype(np.int32).tobytes() for level in part.levels for a in level]
                     yield pa.record_batch([pa.array([lang]), pa.array([number], pa.int32()), pa.array([b" ".join(part.words)]),
-                                           pa.array([states], pa.list_(pa.binary()))], ["lang", "range", "words", "states"])
+                                           pa.array([_packed(part)], pa.list_(pa.binary()))], ["lang", "range", "words", "states"])
 
         for lang, text in _texts(batches):
             if lang not in shards:
@@ -283,10 +294,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT,
 
     def united(table: pa.Table) -> pa.Table:
         lang, number = table.column("lang")[0].as_py(), table.column("range")[0].as_py()
-        parts = []
-        for words, states in zip(table.column("words"), table.column("states")):
-            arrays = [np.frombuffer(s.as_py(), np.int32) for s in states]
-            parts.append(CountTransducer(words.as_py().split(b" "), list(zip(arrays[::3], arrays[1::3], arrays[2::3]))))
+        parts = [_unpacked(words.as_py(), states.as_py()) for words, states in zip(table.column("words"), table.column("states"))]
         around = bounds.get(lang, [])[max(0, number - 1):number + 1]
         found = list(_frequent(_union(parts), around, least))
         return pa.table({"lang": pa.array([lang] * len(found), pa.string()), "phrase": pa.array([p for p, _ in found], pa.binary()),
