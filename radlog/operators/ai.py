@@ -9,7 +9,7 @@ in this order of stage rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlog.functions import logline as L
@@ -263,3 +263,42 @@ def ai_time_model(report: DataFrame, models: DataFrame, instances: DataFrame) ->
     r2 = F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     return g.select("model", "jobs", (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
                     slope.alias("slope"), r2.alias("r2"))
+
+
+def pipeline_runs(events: DataFrame) -> DataFrame:
+    """``worker, accession, series_no, start, end`` of each run that ended (``events`` de-duplicated).
+
+    A start counts if the series' next start or end on the same worker is an
+    end.  Runs without a length are left out.
+    """
+    keys = ["worker", "accession", "series_no"]
+    in_order = Window.partitionBy(*keys).orderBy("time", "log_file", "line_no")
+    return (events.where(F.col("event").isin("pipeline_start", "pipeline_end"))
+            .withColumn("worker", F.substring_index("log_file", WORKER_FILE_MARK, 1))
+            .withColumn("next", F.lead(F.struct("event", "time")).over(in_order))
+            .where((F.col("event") == "pipeline_start") & (F.col("next.event") == "pipeline_end")
+                   & (F.col("next.time") > F.col("time")))
+            .select(*keys, F.col("time").alias("start"), F.col("next.time").alias("end")))
+
+
+def worker_load(runs: DataFrame) -> DataFrame:
+    """Per worker and clock hour, the runs, their minutes and the most runs at one instant.
+
+    A run is cut at full hours.  Within an hour, each start adds one and each
+    end takes one away; summed per instant first, their running total is the
+    number of runs under way, and a run is no longer under way when it ends.
+    """
+    last = F.col("end") - F.expr("interval 1 microsecond")
+    cut = (runs.withColumn("hour", F.explode(F.sequence(F.date_trunc("hour", "start").cast("timestamp_ntz"),
+                                                        F.date_trunc("hour", last).cast("timestamp_ntz"), F.expr("interval 1 hour"))))
+           .select("worker", "hour", F.greatest("start", "hour").alias("start"),
+                   F.least("end", F.col("hour") + F.expr("interval 1 hour")).alias("end")))
+    steps = F.explode(F.array(
+        F.struct(F.col("start").alias("time"), F.lit(1).alias("step"), F.expr("timestampdiff(MICROSECOND, start, end)").alias("length")),
+        F.struct(F.col("end").alias("time"), F.lit(-1).alias("step"), F.lit(0).cast("bigint").alias("length"))))
+    instants = (cut.select("worker", "hour", steps.alias("s")).groupBy("worker", "hour", "s.time")
+                .agg(F.sum("s.step").alias("change"), F.sum("s.length").alias("length"), F.count_if(F.col("s.step") == 1).alias("starts")))
+    so_far = Window.partitionBy("worker", "hour").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    return (instants.withColumn("under_way", F.sum("change").over(so_far)).groupBy("worker", "hour")
+            .agg(F.sum("starts").alias("runs"), (F.sum("length") / F.lit(6e7)).alias("busy_minutes"),
+                 F.max("under_way").alias("peak_runs")))

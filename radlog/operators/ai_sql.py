@@ -138,3 +138,21 @@ LEFT JOIN ({JOB_MODELS_SQL}) m USING (accession, series_no)
 WHERE r.pipeline_time > 0
 GROUP BY m.model HAVING count(*) >= 2 AND count(DISTINCT i.instances) >= 2
 """
+
+# Per worker and hour: runs, their minutes, and the most under way at the start of any of them.
+AI_WORKER_LOAD_SQL = f"""
+WITH marks AS (
+  SELECT *, string_split(log_file, '_ai_log_')[1] AS worker FROM ({AI_EVENTS_SQL}) e
+  WHERE event IN ('pipeline_start', 'pipeline_end')),
+runs AS (
+  SELECT worker, time AS s, next_time AS e FROM (
+    SELECT *, lead(event) OVER w AS next_event, lead(time) OVER w AS next_time FROM marks
+    WINDOW w AS (PARTITION BY worker, accession, series_no ORDER BY time, log_file, line_no))
+  WHERE event = 'pipeline_start' AND next_event = 'pipeline_end' AND next_time > time),
+parts AS (
+  SELECT worker, hour, greatest(s, hour) AS s, least(e, hour + INTERVAL 1 HOUR) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS hour FROM runs) WHERE hour < e)
+SELECT worker, hour, count(*) AS runs, sum(epoch_us(e) - epoch_us(s)) / 6e7 AS busy_minutes,
+       max((SELECT count(*) FROM parts q WHERE q.worker = p.worker AND q.hour = p.hour AND q.s <= p.s AND q.e > p.s)) AS peak_runs
+FROM parts p GROUP BY worker, hour
+"""
