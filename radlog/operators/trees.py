@@ -22,13 +22,9 @@ _STUDY = (f"struct<StudyInstanceUID: {_TAG}, AccessionNumber: {_TAG}, StudyDescr
           f"SeriesList: array<{_SERIES}>>")
 TREE_SCHEMA = f"StudyList array<{_STUDY}>, _corrupt_record string"
 
-# Strict JSON: no single quotes, no NaN or Infinity literals.
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# No single quotes, no NaN or Infinity literals.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = _STRICT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def value(tag: Column) -> Column:
@@ -38,13 +34,14 @@ def value(tag: Column) -> Column:
 
 def parse_trees(trees: DataFrame) -> DataFrame:
     """Add ``tree`` (parsed document), ``bad_json`` and ``has_study_list`` columns."""
-    # Within brackets, text after the document makes the whole invalid or a longer array.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")))
-    values = F.size(F.try_variant_get(whole, "$", "array<variant>"))
-    studies = F.try_variant_get(whole, "$[0].StudyList", "array<variant>")
+    # Within brackets, text after the document makes the whole invalid or moves the mark behind it.
+    # Members are kept as text, so a repeated name is no fault; the last of them counts.
+    whole = F.from_json(F.concat(F.lit("["), F.col("doc"), F.lit(', "end"]')), "array<string>", _STRICT)
+    is_document = (F.size(whole) == 2) & (F.get(whole, 1) == "end")
+    studies = F.from_json("doc", "StudyList array<string>", _STRICT)["StudyList"]
     return (trees.withColumn("tree", F.from_json("doc", TREE_SCHEMA, _JSON_OPTIONS))
-                 .withColumn("bad_json", ~F.coalesce(values == 1, F.lit(False)))
-                 .withColumn("has_study_list", studies.isNotNull()))
+                 .withColumn("bad_json", ~F.coalesce(is_document, F.lit(False)))
+                 .withColumn("has_study_list", studies.isNotNull() & F.ltrim("doc").startswith("{")))
 
 
 def tree_rejects(trees: DataFrame) -> DataFrame:

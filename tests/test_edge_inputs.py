@@ -21,12 +21,16 @@ def test_tree_validity_follows_the_json_itself(spark):
         "object": ('{"StudyList": {}}', "no_study_list"), "text": ('{"StudyList": "x"}', "no_study_list"),
         "odd_tag": ('{"StudyList": [{"StudyInstanceUID": {"Value": ["1.2"]}, "StudyDescription": "plain"}]}', None),
         "trailing": ('{"StudyList": []} xyz', "bad_json"), "truncated": ('{"StudyList": [', "bad_json"),
+        "closed": ('{"StudyList": []}] x', "bad_json"), "two": ('{"StudyList": []}, {}', "bad_json"),
+        "listed": ('[{"StudyList": []}]', "no_study_list"), "not_a_number": ('{"StudyList": [], "a": NaN}', "bad_json"),
+        "repeated": ('{"StudyList": [{"StudyInstanceUID": {"vr": "UI", "vr": "UI", "Value": ["1.3"]}}]}', None),
         "empty": ('{"StudyList": []}', None), "blank": ("", "bad_json"), "none": (None, "bad_json"),
     }
     trees = spark.createDataFrame([(k, v[0]) for k, v in docs.items()], "file_name string, doc string")
     found = {r.file_name: r.reason for r in TR.tree_rejects(trees).collect()}
     assert found == {k: v[1] for k, v in docs.items() if v[1]}
-    assert [(r.file_name, r.study_uid) for r in TR.tree_studies(trees).collect()] == [("odd_tag", "1.2")]
+    assert [(r.file_name, r.study_uid) for r in TR.tree_studies(trees).orderBy("study_uid").collect()] == [
+        ("odd_tag", "1.2"), ("repeated", "1.3")]
 
 
 def test_message_of_short_lines(spark):
