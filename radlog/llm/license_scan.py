@@ -103,7 +103,7 @@ def scan_licenses(docs: DataFrame, idf: dict[str, float]) -> DataFrame:
     pieces = F.size(F.split(text, BETWEEN))
     split = docs.withColumns({
         "n_words": (pieces - F.when(text.rlike("^" + BETWEEN), 1).otherwise(0)
-                    - F.when(text.rlike(BETWEEN + r"\z") | (text == ""), 1).otherwise(0)).cast("long"),
+                    - F.when(text.rlike(BETWEEN[:-1] + r"\z") | (text == ""), 1).otherwise(0)).cast("long"),
         "_words": F.when(text.rlike(_any_word(rare)), F.filter(
             F.split(F.translate(text, UPPER, LOWER), BETWEEN), lambda w: w != "")).otherwise(none)})
     posted = split.withColumn("_postings", F.filter(

@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from radlog.llm.corpus import documents
 
@@ -76,12 +77,20 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _windows(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _encode(text: str, tokenizer_json: str) -> np.ndarray:
+    """Ids of ``text``; one with blank runs too long for the fast encoder goes to the slower library."""
+    try:
+        return byte_bpe(tokenizer_json).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and tokens of documents, in runs of about ``WINDOW_TOKENS`` tokens."""
     ids, tokens, total = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+            found = _encode(text.as_py() or "", tokenizer_json)
             ids.append(doc_id.as_py())
             tokens.append(np.append(found, np.uint32(END_ID)).astype("<u4"))
             total += len(tokens[-1])
@@ -103,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The upper half of a sequence id is the input split, so ids are unique.
         first = TaskContext.get().partitionId() << 32
-        for ids, tokens in _windows(batches, byte_bpe(tokenizer_json)):
+        for ids, tokens in _windows(batches, tokenizer_json):
             lengths = np.array([len(t) for t in tokens])
             pieces = pack(lengths)
             doc, start, length, sequence, offset = np.array(pieces, np.int64).T

@@ -26,8 +26,9 @@ MAX_LOST = 0.5
 # A line fails if more than this percentage of it is symbols or repeated emphatic marks.
 MAX_SYMBOLS = 4
 PUNCTUATION = r"[#*$%&|<>{}\\^~=]|[!?]{2,}"
-# Short links of a menu: at least three parts between separators.
-NAVIGATION = r"^[^|»›·]{0,40}([|»›·][^|»›·]{0,40}){2,}$"
+# Short links of a menu: at least three parts of up to LINK_CHARS characters between separators.
+SEPARATORS = r"[|»›·]"
+LINK_CHARS = 40
 BOILERPLATE = (r"(?i)\b(all rights reserved|terms (of use|and conditions)|privacy policy|cookie (policy|settings)|"
                r"accept (all )?cookies|subscribe to our|sign up|log ?in to|click here|read more|share this|"
                r"skip to (main )?content|enable javascript)\b")
@@ -46,7 +47,7 @@ def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rules."""
     length = F.length(line)
     return ((_matched_chars(line, PUNCTUATION) * 100 > length * MAX_SYMBOLS)
-            | line.rlike(NAVIGATION)
+            | (line.rlike(f"(?s){SEPARATORS}.*{SEPARATORS}") & ~line.rlike(f"[^|»›·]{{{LINK_CHARS + 1}}}"))
             | ((length <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)))
 
 

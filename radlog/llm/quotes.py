@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from radlog.llm.components import connected_components
 from radlog.llm.corpus import computed_once, materialize
 
-QUOTE = r"^(?:[ \t]*>)+"
+QUOTE = r"^[ \t>]*>"
 
 
 def _level_lines(lines: Column, level: Column) -> Column:

@@ -1,14 +1,14 @@
 """Removal of long strings that occur more than once in a corpus.
 
-Every byte covered by a ``LENGTH``-byte string that also starts anywhere else
+Every byte covered by a string of a given length that also starts anywhere else
 is removed.  The suffixes that begin with such strings are found blockwise:
 
 1. Each document is sampled at the positions of a difference cover.  For any
    two equal strings, whatever their positions, the cover has a sample at the
-   same offset in both, close enough to their start that ``SAMPLE_LENGTH``
-   bytes remain.  Samples are ranked by those bytes, one bucket at a time.
+   same offset in both, close enough to their start that the
+   sample's bytes remain.  Samples are ranked by those bytes, one bucket at a time.
 2. Only suffixes that start just before a sample whose rank is shared can be
-   repeated.  They are sorted by a key of their first ``LENGTH`` bytes, again
+   repeated.  They are sorted by a key of their first bytes, again
    one bucket at a time, and equal neighbours are the repeats.
 
 A task holds one block of documents or one bucket of keys.  A block sends each
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,29 @@ from pyspark.sql import functions as F
 
 from radlog.llm.corpus import documents
 
-LENGTH = 400
-# A perfect difference set: each offset modulo PERIOD is the difference of two members.
-PERIOD = 307
-COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
-SAMPLE_LENGTH = LENGTH - PERIOD + 1
+
+class Cover(NamedTuple):
+    """Length of repeated strings to remove, and a perfect difference set to sample them by.
+
+    Each offset modulo ``period`` is the difference of two ``members``.
+    """
+
+    length: int
+    period: int
+    members: tuple[int, ...]
+
+    @property
+    def sample_length(self) -> int:
+        return self.length - self.period + 1
+
+    def positions(self, length: int) -> np.ndarray:
+        """Sampled positions in a document of ``length`` bytes, and some beyond."""
+        return _cover_up_to(self, 1 << (length // self.period + 1).bit_length())
+
+
+BYTES_400 = Cover(400, 307, (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262))
+# Shorter than any passage of over 50 words, unless these have two letters on average.
+BYTES_160 = Cover(160, 73, (1, 2, 4, 8, 16, 32, 37, 55, 64))
 
 # Bytes of text in a block, and of text hashed at once within a task.
 BLOCK_BYTES = 8 << 20
@@ -58,8 +77,8 @@ def _powers(count: int, base: int) -> np.ndarray:
 class Slice:
     """Some whole documents of a block as one run of bytes, with keys of its strings."""
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray):
-        self.data, self.ends = data, ends
+    def __init__(self, data: np.ndarray, ends: np.ndarray, cover: Cover):
+        self.data, self.ends, self.cover = data, ends, cover
         self.starts = np.concatenate([[0], ends[:-1]])
         size = max(SLICE_BYTES, 1 << int(len(data)).bit_length()) + 1
         self.inverse = _powers(size, pow(MULTIPLIER, -1, 2 ** 64))
@@ -74,36 +93,32 @@ class Slice:
         return h ^ (h >> np.uint64(32))
 
     def samples(self) -> np.ndarray:
-        """Positions of the cover from which ``SAMPLE_LENGTH`` bytes remain in a long enough document."""
-        cover = _cover_positions(int((self.ends - self.starts).max(initial=0)))
-        found = [cover[:np.searchsorted(cover, end - start - SAMPLE_LENGTH, side="right")] + start
-                 for start, end in zip(self.starts, self.ends) if end - start >= LENGTH]
+        """Positions of the cover from which a sample's bytes remain in a long enough document."""
+        cover = self.cover.positions(int((self.ends - self.starts).max(initial=0)))
+        found = [cover[:np.searchsorted(cover, end - start - self.cover.sample_length, side="right")] + start
+                 for start, end in zip(self.starts, self.ends) if end - start >= self.cover.length]
         return np.concatenate(found) if found else np.zeros(0, np.int64)
 
     def sample_keys(self, positions: np.ndarray) -> np.ndarray:
-        return self.keys(positions, SAMPLE_LENGTH) & np.uint64(2 ** 64 - 2 ** (64 - 8 * SAMPLE_KEY_BYTES))
+        return self.keys(positions, self.cover.sample_length) & np.uint64(2 ** 64 - 2 ** (64 - 8 * SAMPLE_KEY_BYTES))
 
     def suffixes_before(self, samples: np.ndarray) -> np.ndarray:
-        """Positions whose ``LENGTH`` bytes hold one of ``samples`` within the first period."""
+        """Positions whose strings to compare hold one of ``samples`` within the first period."""
         change = np.zeros(len(self.data) + 1, np.int32)
         document = np.searchsorted(self.ends, samples, side="right")
-        first = np.maximum(samples - PERIOD + 1, self.starts[document])
-        last = np.minimum(samples, self.ends[document] - LENGTH)
+        first = np.maximum(samples - self.cover.period + 1, self.starts[document])
+        last = np.minimum(samples, self.ends[document] - self.cover.length)
         np.add.at(change, first[last >= first], 1)
         np.add.at(change, last[last >= first] + 1, -1)
         return np.flatnonzero(np.cumsum(change[:-1]) > 0)
 
 
-@lru_cache(maxsize=1)
-def _cover_up_to(periods: int) -> np.ndarray:
-    return (np.arange(periods)[:, None] * PERIOD + np.array(COVER)).ravel()
-
-
-def _cover_positions(length: int) -> np.ndarray:
-    return _cover_up_to(1 << (length // PERIOD + 1).bit_length())
+@lru_cache(maxsize=2)
+def _cover_up_to(cover: Cover, periods: int) -> np.ndarray:
+    return (np.arange(periods)[:, None] * cover.period + np.array(cover.members)).ravel()
 
 
-def _slices(table: pa.Table) -> Iterator[Slice]:
+def _slices(table: pa.Table, cover: Cover) -> Iterator[Slice]:
     """The texts of ``table`` in order, as slices of whole documents."""
     texts = table.column("text").cast(pa.large_binary()).combine_chunks()
     if isinstance(texts, pa.ChunkedArray):
@@ -115,7 +130,7 @@ def _slices(table: pa.Table) -> Iterator[Slice]:
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
-        yield Slice(data[offsets[i]:offsets[j]], offsets[i + 1:j + 1] - offsets[i])
+        yield Slice(data[offsets[i]:offsets[j]], offsets[i + 1:j + 1] - offsets[i], cover)
         i = j
 
 
@@ -189,10 +204,10 @@ def _shared_keys(keys: list[np.ndarray], replies: pa.Table, samples: bool, bucke
     return distinct[shared]
 
 
-def _candidates(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[tuple[Slice, np.ndarray]]:
+def _candidates(table: pa.Table, replies: pa.Table, buckets: int, cover: Cover) -> Iterator[tuple[Slice, np.ndarray]]:
     """Each slice of a block with the positions of suffixes that may be repeated."""
-    shared = _shared_keys([s.sample_keys(s.samples()) for s in _slices(table)], replies, True, buckets)
-    for part in _slices(table):
+    shared = _shared_keys([s.sample_keys(s.samples()) for s in _slices(table, cover)], replies, True, buckets)
+    for part in _slices(table, cover):
         samples = part.samples()
         yield part, part.suffixes_before(samples[_holds(shared, part.sample_keys(samples))])
 
@@ -203,7 +218,7 @@ def _cut(part: Slice, repeated: np.ndarray, whole_characters: bool) -> tuple[np.
     counts[repeated + 1] = 1
     counts = np.cumsum(counts)
     after = np.arange(1, len(part.data) + 1)
-    removed = counts[after] > counts[np.maximum(after - LENGTH, 0)]
+    removed = counts[after] > counts[np.maximum(after - part.cover.length, 0)]
     if whole_characters and removed.any():
         character = np.cumsum((part.data & 0xC0) != 0x80)
         broken = np.zeros(int(character[-1]) + 1, bool)
@@ -219,8 +234,8 @@ def _cut(part: Slice, repeated: np.ndarray, whole_characters: bool) -> tuple[np.
     return part.data[~removed], part.ends - part.starts - n_removed, n_removed, runs[part.ends] - runs[part.starts]
 
 
-def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``docs`` with ``kept``, the bytes of ``text`` that no repeated string covers.
+def cut_repeats(docs: DataFrame, whole_characters: bool = False, cover: Cover = BYTES_400) -> DataFrame:
+    """``docs`` with ``kept``, the bytes of ``text`` that no repeated string of ``cover.length`` bytes covers.
 
     Also adds ``n_bytes``, ``n_removed`` and ``n_spans``, the number of removed
     runs; columns of these names are replaced.  With ``whole_characters`` a
@@ -238,20 +253,20 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     blocked = docs.withColumn("_block", F.pmod(F.xxhash64(first, "text"), F.lit(blocks)))
 
     def sample(table: pa.Table) -> pa.Table:
-        found = np.concatenate([np.zeros(0, np.uint64), *(s.sample_keys(s.samples()) for s in _slices(table))])
+        found = np.concatenate([np.zeros(0, np.uint64), *(s.sample_keys(s.samples()) for s in _slices(table, cover))])
         return _key_rows(table.column("_block")[0].as_py(), np.unique(found), True, buckets)
 
     def suffixes(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64)]
-        keys += [s.keys(at, LENGTH) for s, at in _candidates(table, replies, buckets)]
+        keys += [s.keys(at, cover.length) for s, at in _candidates(table, replies, buckets, cover)]
         return _key_rows(table.column("_block")[0].as_py() if len(table) else 0, np.unique(np.concatenate(keys)), False, buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         slices, positions, keys = [], [], []
-        for part, at in _candidates(table, replies, buckets):
+        for part, at in _candidates(table, replies, buckets, cover):
             slices.append(part)
             positions.append(at.astype(np.int32))
-            keys.append(part.keys(at, LENGTH))
+            keys.append(part.keys(at, cover.length))
             part.sums = None  # eight times the room of the text, and not needed again
         shared = _shared_keys(keys, replies, False, buckets)
         parts = [_cut(s, at[_holds(shared, k)], whole_characters) for s, at, k in zip(slices, positions, keys)]

@@ -64,25 +64,51 @@ def test_quality_counts(docs):
     assert kept[5] and not kept[15]
 
 
-def test_repeated_strings(docs):
+@pytest.mark.parametrize("cover", [substring_dedup.BYTES_400, substring_dedup.BYTES_160])
+def test_repeated_strings(docs, cover):
+    size = cover.length
     data = [(i, t.encode()) for i, t in _all(docs)]
-    starts = Counter(b[k:k + 400] for _, b in data for k in range(len(b) - 399))
+    starts = Counter(b[k:k + size] for _, b in data for k in range(len(b) - size + 1))
     expected = Counter()
     for i, b in data:
         gone = np.zeros(len(b) + 1, bool)
-        for k in range(len(b) - 399):
-            if starts[b[k:k + 400]] > 1:
-                gone[k:k + 400] = True
+        for k in range(len(b) - size + 1):
+            if starts[b[k:k + size]] > 1:
+                gone[k:k + size] = True
         kept = bytes(c for c, g in zip(b, gone) if not g)
         expected[i, len(b), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), hashlib.sha256(kept).hexdigest()] += 1
-    cut = substring_dedup.cut_repeats(docs)
+    cut = substring_dedup.cut_repeats(docs, cover=cover)
     found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in cut.collect())
     assert found == expected and sum(k[2] for k in found) > 1000
 
 
-def test_difference_cover_meets_every_offset():
-    cover = substring_dedup.COVER
-    assert {(a - b) % substring_dedup.PERIOD for a in cover for b in cover} == set(range(substring_dedup.PERIOD))
+@pytest.mark.parametrize("cover", [substring_dedup.BYTES_400, substring_dedup.BYTES_160])
+def test_difference_cover_meets_every_offset(cover):
+    assert {(a - b) % cover.period for a in cover.members for b in cover.members} == set(range(cover.period))
+
+
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(3000)]
+    passage = " ".join(rng.choices([w for w in words if len(w) in (2, 3, 4)], k=51))
+    own = [" ".join(rng.choices(words, k=90)) for _ in range(6)]
+    rows = [(i, f"{t} {passage} {t[::-1]}" if i < 3 else t) for i, t in enumerate(own)]
+    kept = corpus_pipeline.cut_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert all(len(r.text) <= len(own[r.doc_id]) * 2 + 1 for r in kept if r.doc_id < 3)
+    assert {r.doc_id: r.text for r in kept if r.doc_id > 2} == {i: own[i] for i in (3, 4, 5)}
+
+
+def test_long_runs_of_marks(spark):
+    # Made-up texts: a million blanks, dashes, separators or quote marks in one line.
+    texts = [c * 1_000_000 for c in " -·>|»"] + ["a · " * 300_000, "- a" * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert quality_lines.judge_documents(docs).where("kept").count() == 0
+    labels = license_scan.scan_licenses(docs, license_scan.license_word_idf(docs)).select("doc_id", "n_words").collect()
+    assert dict(map(tuple, labels)) == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 600_000, 7: 300_000}
+    blank = spark.createDataFrame([(1, " " * 2_000_000 + "a")], "doc_id long, text string")
+    assert packing.pack_documents(blank, packing.read_tokenizer("byte_bpe_50k.json")).first().doc_tokens > 100
+    mail = docs.selectExpr("doc_id as message_id", "'t' as thread", "'a' as role", "text")
+    assert quotes.link_replies(mail).where("parent_id is not null").count() == 0
 
 
 def test_piece_ids_and_decoding(docs):
