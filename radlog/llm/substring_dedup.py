@@ -50,8 +50,8 @@ class Cover(NamedTuple):
 
 
 BYTES_400 = Cover(400, 307, (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262))
-# Shorter than any passage of over 50 words, unless these have two letters on average.
-BYTES_160 = Cover(160, 73, (1, 2, 4, 8, 16, 32, 37, 55, 64))
+# No longer than a passage of 51 words with three letters each; common sentences are shorter.
+BYTES_200 = Cover(200, 133, (1, 11, 16, 40, 41, 43, 52, 60, 74, 78, 121, 128))
 
 # Bytes of text in a block, and of text hashed at once within a task.
 BLOCK_BYTES = 8 << 20
