@@ -60,11 +60,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without the strings of 160 bytes or more that occur more than once.
+    """All documents without the strings of 200 bytes or more that occur more than once.
 
-    Passages of over 50 words are longer than that.
+    Passages of over 50 words are hardly ever shorter than that.
     """
-    cut = substring_dedup.cut_repeats(_wrapped(docs), whole_characters=True, cover=substring_dedup.BYTES_160)
+    cut = substring_dedup.cut_repeats(_wrapped(docs), whole_characters=True, cover=substring_dedup.BYTES_200)
     return _unwrapped(cut, docs.columns, F.col("kept").cast("string"))
 
 
