@@ -37,6 +37,7 @@ def _collect(spark, tables, output, rejects=None):
     """
     processed = processed_files(spark, tables, "path", "is_dir", "length", "modified_at", "content")
     results.collect_run(spark, processed, f"{output}/runs", results.next_run(spark, f"{output}/runs"))
+    results.compact_runs(spark, f"{output}/runs")
     sinks.write_csv(results.collected_table(spark, f"{output}/runs"), f"{output}/csv")
     if rejects:
         sinks.write_lines(results.collection_errors(spark, f"{output}/runs").distinct(), "path", rejects)

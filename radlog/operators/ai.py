@@ -210,6 +210,23 @@ def failure_details(parsed: DataFrame) -> DataFrame:
             .select("log_file", "line_no", "time", "accession", "series_no", "message", "traceback"))
 
 
+def failure_causes(failures: DataFrame, models: DataFrame, events: DataFrame) -> DataFrame:
+    """Per AI model and cause, how often it stopped a series, and how many of those series ended later.
+
+    The cause is the last traceback line that is not blank, or else the error
+    message.  ``failures`` has one row per error, from :func:`failure_details`.
+    """
+    job = ["accession", "series_no"]
+    last_line = F.element_at(F.filter(F.split(F.coalesce("traceback", F.lit("")), "\n"), lambda t: L.strip(t) != ""), -1)
+    cause = L.strip(F.coalesce(last_line, "message", F.lit("")))
+    per_job = (failures.groupBy(*job, cause.alias("cause"))
+               .agg(F.count("*").alias("errors"), F.min("time").alias("first_time"), F.max("time").alias("last_time")))
+    ends = events.where("event = 'pipeline_end'").groupBy(*job).agg(F.max("time").alias("end"))
+    return (per_job.join(models, job, "left").join(ends, job, "left").groupBy("model", "cause")
+            .agg(F.sum("errors").alias("errors"), F.count("*").alias("series"), F.count_if(F.col("end") > F.col("last_time")).alias("recovered"),
+                 F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")))
+
+
 def _latest_job_value(jobs: DataFrame, value) -> DataFrame:
     """Per job, ``value`` of its latest line where it is not NULL (time, file, line order)."""
     return (jobs.withColumn("_v", value).filter(F.col("_v").isNotNull())

@@ -156,3 +156,17 @@ SELECT worker, hour, count(*) AS runs, sum(epoch_us(e) - epoch_us(s)) / 6e7 AS b
        max((SELECT count(*) FROM parts q WHERE q.worker = p.worker AND q.hour = p.hour AND q.s <= p.s AND q.e > p.s)) AS peak_runs
 FROM parts p GROUP BY worker, hour
 """
+
+# Per model, the last lines of tracebacks (or error messages) with their series and later ends.
+AI_FAILURE_CAUSES_SQL = f"""
+WITH f AS (SELECT accession, series_no, time, coalesce(
+             list_filter(list_transform(string_split(coalesce(traceback, ''), chr(10)), lambda t: regexp_replace(t, {_STRIP}, '', 'g')),
+                         lambda t: t <> '')[-1], regexp_replace(message, {_STRIP}, '', 'g')) AS cause
+           FROM ({AI_FAILURE_DETAILS_SQL}) d),
+j AS (SELECT accession, series_no, cause, count(*) AS errors, min(time) AS first_time, max(time) AS last_time FROM f GROUP BY 1, 2, 3),
+e AS (SELECT accession, series_no, max(time) AS ended FROM ({AI_EVENTS_SQL}) x WHERE event = 'pipeline_end' GROUP BY 1, 2)
+SELECT m.model, cause, CAST(sum(errors) AS BIGINT) AS errors, count(*) AS series, count(*) FILTER (WHERE ended > last_time) AS recovered,
+       min(first_time) AS first_time, max(last_time) AS last_time
+FROM j LEFT JOIN ({JOB_MODELS_SQL}) m USING (accession, series_no) LEFT JOIN e USING (accession, series_no)
+GROUP BY 1, 2
+"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlog.functions.logline import minutes_between
+from radlog.functions.logline import minutes_between, strip
+from radlog.operators.sequence import with_sum_before
 from radlog.operators.transfer import clock_hour
 from radlog.session import checkpoint_root
 from radlog.operators import trees as TR
@@ -85,8 +86,12 @@ def cpt_transfer_stats(study_summary: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def first_lines(events: DataFrame) -> DataFrame:
-    """Each study's first (log_file, line_no) in the receiver logs."""
+    """Each study's first (log_file, line_no) in the receiver logs.
+
+    Reduced per log file first: the least number needs no sort, the least pair does.
+    """
     return (events.filter(F.col("study_uid").isNotNull())
+            .groupBy("study_uid", "log_file").agg(F.min("line_no").alias("line_no"))
             .groupBy("study_uid")
             .agg(F.min(F.struct("log_file", "line_no")).alias("_first"))
             .select("study_uid", F.col("_first.log_file").alias("first_log_file"),
@@ -99,11 +104,12 @@ def running_instance_total(events: DataFrame, facts: DataFrame, block_size: int
     A distributed prefix sum in three levels, none of which orders all studies
     in one partition: a window inside each (file, line block) gives the running
     sum there; a window over a file's block totals gives each block's offset
-    within its file; and a window over the per-file totals (one row per log
-    file) gives each file's offset.
+    within its file; and the sums before each range of files give each file's
+    offset.  The studies, one row each, are written once and read by all levels.
     """
+    checkpoint_root(events.sparkSession)
     s = (first_lines(events).join(facts.select("study_uid", "ninstances"), "study_uid")
-         .withColumn("_blk", F.floor(F.col("first_line_no") / F.lit(block_size)).cast("bigint")))
+         .withColumn("_blk", F.floor(F.col("first_line_no") / F.lit(block_size)).cast("bigint")).checkpoint())
     w_in = (Window.partitionBy("first_log_file", "_blk").orderBy("first_line_no")
             .rowsBetween(Window.unboundedPreceding, 0))
     s = s.withColumn("_local", F.sum("ninstances").over(w_in))
@@ -111,8 +117,7 @@ def running_instance_total(events: DataFrame, facts: DataFrame, block_size: int
     w_blk = Window.partitionBy("first_log_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_blk_offset", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0)))
     files = blocks.groupBy("first_log_file").agg(F.sum("_tot").alias("_ftot"))
-    w_file = Window.orderBy("first_log_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_file_offset", F.coalesce(F.sum("_ftot").over(w_file), F.lit(0))).drop("_ftot")
+    files = with_sum_before(files, "first_log_file", "_ftot", "_file_offset").drop("_ftot")
     offsets = blocks.join(files, "first_log_file").select(
         "first_log_file", "_blk", (F.col("_blk_offset") + F.col("_file_offset")).alias("_offset"))
     return (s.join(offsets, ["first_log_file", "_blk"])
@@ -149,6 +154,79 @@ def enriched_store_events(events: DataFrame, facts: DataFrame, running: DataFram
                     F.coalesce("size", F.lit(0)).cast("bigint").alias("size")))
 
 
+def study_accessions(events: DataFrame) -> DataFrame:
+    """``study_uid, accession``: the smallest accession logged for each received study, NULL if none."""
+    pairs = events.filter(F.col("study_uid").isNotNull()).groupBy("study_uid", "accession").agg(F.count("*").alias("_n"))
+    # Using the count keeps the reduction to pairs in the plan; without it all events are sorted for the least text.
+    return pairs.groupBy("study_uid").agg(F.min(F.when(F.col("_n") > 0, F.col("accession"))).alias("accession"))
+
+
+def accession_per_study(events: DataFrame, facts: DataFrame, latest_keys: DataFrame) -> DataFrame:
+    """One accession for every received study and where it comes from.
+
+    The study tree's accession goes before the logged one, and the key export
+    only fills gaps.  Accessions lose white space at both ends; empty ones
+    count as missing.
+    """
+    def present(column: str):
+        text = strip(F.col(column))
+        return F.when(text != "", text)
+
+    logged = study_accessions(events.select("study_uid", present("accession").alias("accession")))
+    found = (logged.withColumnRenamed("accession", "log")
+             .join(facts.select("study_uid", present("accession").alias("tree")), "study_uid", "left")
+             .join(latest_keys.select("study_uid", present("accession_number").alias("key")), "study_uid", "left"))
+    source = F.when(F.col("tree").isNotNull(), "tree").when(F.col("log").isNotNull(), "log").when(F.col("key").isNotNull(), "key")
+    return found.select("study_uid", F.coalesce("tree", "log", "key").alias("accession"), source.alias("source"))
+
+
+def order_status(events: DataFrame, accessions: DataFrame, study_dirs: DataFrame, report: DataFrame,
+                 result_rows: DataFrame) -> DataFrame:
+    """How far each order got, from its first received image to collected AI results.
+
+    ``accessions`` is the output of :func:`accession_per_study`, ``report`` the
+    AI timing report, and ``result_rows`` holds the parsed statistics rows with
+    their results ``folder``.  Every input is reduced to one row per study or
+    order before it is joined.
+    """
+    times = (events.filter(F.col("study_uid").isNotNull()).groupBy("study_uid")
+             .agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    orders = (accessions.filter(F.col("accession").isNotNull()).join(times, "study_uid").join(study_dirs, "study_uid", "left")
+              .groupBy("accession")
+              .agg(F.count("*").alias("studies"), F.min("first").alias("first_store_time"), F.max("last").alias("last_store_time"),
+                   F.count("study_dir").alias("archived_studies")))
+    runs = report.groupBy("accession").agg(F.count("*").alias("ai_series"), F.count("pipeline_end").alias("ai_ended"),
+                                           F.count("push_stop").alias("ai_pushed"))
+    rows = result_rows.groupBy(F.col("folder").alias("accession")).agg(F.count("*").alias("result_rows"))
+    counts = ["ai_series", "ai_ended", "ai_pushed", "result_rows"]
+    status = (F.when(F.col("ai_series") == 0, "not_processed").when(F.col("ai_ended") < F.col("ai_series"), "not_ended")
+              .when(F.col("ai_pushed") < F.col("ai_series"), "not_pushed").when(F.col("result_rows") == 0, "no_results")
+              .otherwise("complete"))
+    return (orders.join(runs, "accession", "left").join(rows, "accession", "left").fillna(0, counts)
+            .withColumn("status", status))
+
+
+def described_results(rows: DataFrame, pairs: DataFrame, facts: DataFrame, series: DataFrame, events: DataFrame) -> DataFrame:
+    """AI measurements with the study and series that they were made on.
+
+    ``rows`` holds ``source_path, row_no, accession, label, volume_ml,
+    mean_hu``.  The log in the results folder of a series names its study in
+    ``pairs``, first line first.  Each joined table has one row per key, so
+    every measurement appears once, also where nothing matches.
+    """
+    folder = F.substring_index("source_path", "/", 2)
+    named = (pairs.where(F.size(F.split("path", "/")) == 3)
+             .groupBy(F.substring_index("path", "/", 2).alias("_folder")).agg(F.min_by("study_uid", "line_no").alias("study_uid")))
+    first = events.filter(F.col("study_uid").isNotNull()).groupBy("study_uid").agg(F.min("time").alias("first_store_time"))
+    # Facts are joined to the few studies that logs name, not to the rows.
+    studies = (named.join(facts.select("study_uid", "cpt", "institution"), "study_uid", "left").join(first, "study_uid", "left")
+               .withColumn("series_number", F.split_part("_folder", F.lit("/"), F.lit(2)))
+               .join(series, ["study_uid", "series_number"], "left"))
+    return (rows.withColumn("_folder", folder).join(studies, "_folder", "left")
+            .select("source_path", "row_no", "accession", "label", "volume_ml", "mean_hu", "study_uid", "series_uid",
+                    "series_description", "cpt", "institution", "first_store_time"))
+
+
 def missing_artifacts(events: DataFrame, archive: DataFrame, trees: DataFrame) -> DataFrame:
     """Received studies without an archive folder or without a tree file.
 
@@ -156,8 +234,7 @@ def missing_artifacts(events: DataFrame, archive: DataFrame, trees: DataFrame) -
     and tree file names are unique in their listings) and the missing kinds
     are exploded into rows.
     """
-    studies = (events.filter(F.col("study_uid").isNotNull())
-               .groupBy("study_uid").agg(F.min("accession").alias("accession")))
+    studies = study_accessions(events)
     dirs = archive.filter(F.col("is_dir")).select(F.col("path").alias("study_uid"), F.lit(True).alias("_dir"))
     files = trees.select(F.col("file_name"), F.lit(True).alias("_tree"))
     flagged = (studies.join(dirs, "study_uid", "left")

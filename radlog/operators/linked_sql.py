@@ -265,3 +265,58 @@ UNION ALL
 SELECT study_uid, series_uid, 'tree_only' AS side
 FROM (SELECT * FROM listed WHERE series_uid IS NOT NULL EXCEPT SELECT * FROM ev)
 """
+
+# White space removed from both ends of an accession; empty ones are missing.
+_TRIMMED = r"nullif(regexp_replace({}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '')"
+
+# One accession for every received study: tree first, then log, then key export.
+ACCESSION_PER_STUDY_SQL = f"""
+WITH l AS (SELECT study_uid, min({_TRIMMED.format('accession')}) AS log FROM ({STORE_EVENTS_SQL}) e
+           WHERE study_uid IS NOT NULL GROUP BY 1),
+j AS (SELECT l.study_uid, l.log, {_TRIMMED.format('f.accession')} AS tree, {_TRIMMED.format('k.accession_number')} AS key
+      FROM l LEFT JOIN ({TREE_STUDY_FACTS_SQL}) f ON f.study_uid = l.study_uid
+      LEFT JOIN ({LATEST_ACCESSION_PER_STUDY_SQL}) k ON k.study_uid = l.study_uid)
+SELECT study_uid, coalesce(tree, log, key) AS accession,
+       CASE WHEN tree IS NOT NULL THEN 'tree' WHEN log IS NOT NULL THEN 'log' WHEN key IS NOT NULL THEN 'key' END AS source
+FROM j
+"""
+
+# How far each order got.  The view stats_rows holds the parsed rows of the statistics files.
+ORDER_STATUS_SQL = f"""
+WITH a AS (SELECT * FROM ({ACCESSION_PER_STUDY_SQL}) s WHERE accession IS NOT NULL),
+o AS (SELECT a.accession, count(DISTINCT a.study_uid) AS studies, min(e.time) AS first_store_time, max(e.time) AS last_store_time
+      FROM a JOIN ({STORE_EVENTS_SQL}) e ON e.study_uid = a.study_uid GROUP BY 1),
+d AS (SELECT a.accession, count(r.study_dir) AS archived_studies
+      FROM a JOIN ({RESOLVE_STUDY_DIRS_SQL}) r ON r.study_uid = a.study_uid GROUP BY 1),
+t AS (SELECT accession, count(*) AS ai_series, count(pipeline_end) AS ai_ended, count(push_stop) AS ai_pushed
+      FROM ({AI_TIMING_REPORT_SQL}) x GROUP BY 1),
+n AS (SELECT split_part(source_path, '/', 1) AS accession, count(*) AS result_rows FROM stats_rows GROUP BY 1),
+c AS (SELECT o.*, d.archived_studies, coalesce(ai_series, 0) AS ai_series, coalesce(ai_ended, 0) AS ai_ended,
+             coalesce(ai_pushed, 0) AS ai_pushed, coalesce(result_rows, 0) AS result_rows
+      FROM o JOIN d USING (accession) LEFT JOIN t USING (accession) LEFT JOIN n USING (accession))
+SELECT *, CASE WHEN ai_series = 0 THEN 'not_processed' WHEN ai_ended < ai_series THEN 'not_ended'
+               WHEN ai_pushed < ai_series THEN 'not_pushed' WHEN result_rows = 0 THEN 'no_results' ELSE 'complete' END AS status
+FROM c
+"""
+
+# Measurements with their study and series.  The views stats_rows and study_pairs hold the parsed
+# rows of the statistics files and the studies named by per-series logs.
+DESCRIBED_RESULTS_SQL = f"""
+WITH p AS (SELECT regexp_extract(path, '^([^/]*/[^/]*)/[^/]*$', 1) AS dir, arg_min(study_uid, line_no) AS study_uid
+           FROM study_pairs WHERE regexp_full_match(path, '[^/]*/[^/]*/[^/]*') GROUP BY 1),
+last AS (SELECT file_name, max(entry_no) AS entry_no FROM ({_ENTRIES}) e
+         WHERE json_extract_string(st, '$.StudyInstanceUID.Value[0]') || '.json' = file_name GROUP BY 1),
+s AS (SELECT file_name, json_extract_string(sr, '$.SeriesNumber.Value[0]') AS no,
+             json_extract_string(sr, '$.SeriesInstanceUID.Value[0]') AS series_uid,
+             json_extract_string(sr, '$.SeriesDescription.Value[0]') AS series_description
+      FROM ({_SERIES}) x JOIN last USING (file_name, entry_no)
+      QUALIFY row_number() OVER (PARTITION BY file_name, no ORDER BY series_pos DESC) = 1),
+t AS (SELECT study_uid, min(time) AS first_store_time FROM ({STORE_EVENTS_SQL}) e GROUP BY 1)
+SELECT r.source_path, r.row_no, r.accession, r.label, r.volume_ml, r.mean_hu, p.study_uid, s.series_uid, s.series_description,
+       f.cpt, f.institution, t.first_store_time
+FROM stats_rows r
+LEFT JOIN p ON p.dir = split_part(r.source_path, '/', 1) || '/' || split_part(r.source_path, '/', 2)
+LEFT JOIN ({TREE_STUDY_FACTS_SQL}) f ON f.study_uid = p.study_uid
+LEFT JOIN s ON s.file_name = p.study_uid || '.json' AND s.no = split_part(r.source_path, '/', 2)
+LEFT JOIN t ON t.study_uid = p.study_uid
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TAG = "struct<Value: array<string>>"
-_SERIES = (f"struct<SeriesInstanceUID: {_TAG}, SeriesDescription: {_TAG}, "
+_SERIES = (f"struct<SeriesInstanceUID: {_TAG}, SeriesNumber: {_TAG}, SeriesDescription: {_TAG}, "
            f"InstitutionName: {_TAG}, InstanceList: array<string>>")
 _STUDY = (f"struct<StudyInstanceUID: {_TAG}, AccessionNumber: {_TAG}, StudyDescription: {_TAG}, "
           f"ProcedureCodeSequence: struct<Value: array<struct<`00080100`: {_TAG}>>>, "
@@ -120,6 +120,24 @@ def study_series(trees: DataFrame) -> DataFrame:
             .groupBy("study_uid").agg(F.max_by("uids", "entry_no").alias("series_uids")))
 
 
+def numbered_series(trees: DataFrame) -> DataFrame:
+    """``study_uid, series_number, series_uid, series_description`` from files named ``<study_uid>.json``.
+
+    As for the study's facts, its last matching entry counts; of series with
+    the same number the last one.
+    """
+    study = F.col("study")
+    listed = (study_entries(trees).withColumn("study_uid", _stem(F.col("file_name")))
+              .filter(value(study["StudyInstanceUID"]) == F.col("study_uid"))
+              .groupBy("study_uid").agg(F.max_by(F.coalesce(study["SeriesList"], F.array()), "entry_no").alias("series"))
+              .select("study_uid", F.posexplode("series").alias("pos", "s")))
+    return (listed.select("study_uid", value(F.col("s.SeriesNumber")).alias("series_number"), "pos",
+                          F.struct(value(F.col("s.SeriesInstanceUID")).alias("series_uid"),
+                                   value(F.col("s.SeriesDescription")).alias("series_description")).alias("s"))
+            .groupBy("study_uid", "series_number").agg(F.max_by("s", "pos").alias("s"))
+            .select("study_uid", "series_number", "s.series_uid", "s.series_description"))
+
+
 def tree_study_facts(trees: DataFrame) -> DataFrame:
     """From files named ``<study_uid>.json``: the matching study's code, accession,
     last series' institution and listed instance total; the last matching entry wins."""

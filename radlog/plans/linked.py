@@ -11,6 +11,7 @@ from radlog.operators import archive as AR
 from radlog.operators import graph as G
 from radlog.operators import keys as K
 from radlog.operators import linked as LK
+from radlog.operators import results as RS
 from radlog.operators import store as S
 from radlog.operators import transfer as T
 from radlog.operators import trees as TR
@@ -150,6 +151,15 @@ def accession_study_components(spark: SparkSession, folder: str) -> DataFrame:
     return G.accession_study_components(ev.unionByName(tr).unionByName(ky))
 
 
+def _study_accessions(spark, folder, events):
+    return LK.accession_per_study(events, _facts(spark, folder), K.latest_accession_per_study(_keys(spark, folder)))
+
+
+def accession_per_study(spark: SparkSession, folder: str) -> DataFrame:
+    """One accession for every received study, from its tree, the receiver log or the key export."""
+    return _study_accessions(spark, folder, _raw_events(spark, folder))
+
+
 # Archive listing ---------------------------------------------------------------
 
 def folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +194,24 @@ def unprocessed_accessions(spark: SparkSession, folder: str) -> DataFrame:
     return LK.unprocessed_accessions(_events(spark, folder), _ai_report(spark, folder))
 
 
+def order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, how far it got from the first received image to collected AI results."""
+    checkpoint_root(spark)
+    events = _raw_events(spark, folder).filter("study_uid is not null").select("study_uid", "accession", "time").checkpoint()
+    rows, _ = RS.parse_stats(RS.stats_files(processed_files(spark, folder, "path", "is_dir", "modified_at", "content")))
+    return LK.order_status(events, _study_accessions(spark, folder, events),
+                           AR.resolve_study_dirs(events, _archive(spark, folder)), _ai_report(spark, folder), rows)
+
+
+def described_results(spark: SparkSession, folder: str) -> DataFrame:
+    """All AI measurements with their study, series, procedure code, institution and time of receipt."""
+    rows, _ = RS.parse_stats(RS.stats_files(processed_files(spark, folder, "path", "is_dir", "modified_at", "content")))
+    trees = _trees(spark, folder)
+    return LK.described_results(RS.wide_rows(rows, ["label", "volume_ml", "mean_hu"]),
+                                series_logs.study_accession_pairs(spark, folder), TR.tree_study_facts(trees),
+                                TR.numbered_series(trees), _raw_events(spark, folder))
+
+
 def transfer_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Series whose transfer is unusually slow or sparse for their institution and receiver node."""
     return AN.transfer_anomalies(_events(spark, folder), _facts(spark, folder))

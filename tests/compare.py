@@ -12,12 +12,14 @@ import numpy as np
 import pandas as pd
 
 
-def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(folder: str, sql: str, views: dict[str, pd.DataFrame] | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, rows in (views or {}).items():
+        con.register(name, rows)
     return con.sql(sql).df()
 
 
@@ -53,10 +55,11 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, float_tol: float = 1e-6) -> int:
+def assert_same_rows(spark_df, folder: str, sql: str, float_tol: float = 1e-6,
+                     views: dict[str, pd.DataFrame] | None = None) -> int:
     """Assert the DataFrame and the SQL return the same multiset of rows."""
     got = spark_df.toPandas()
-    want = duckdb_rows(folder, sql)
+    want = duckdb_rows(folder, sql, views)
     cols = list(spark_df.columns)
     assert sorted(want.columns) == sorted(cols), (list(want.columns), cols)
     g = sorted(rows_of(got, cols), key=_key)

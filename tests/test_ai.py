@@ -20,6 +20,7 @@ CASES = [
     ("ai_daily_throughput", A.ai_daily_throughput, Q.AI_DAILY_THROUGHPUT_SQL),
     ("ai_worker_load", A.ai_worker_load, Q.AI_WORKER_LOAD_SQL),
     ("ai_failure_details", A.ai_failure_details, Q.AI_FAILURE_DETAILS_SQL),
+    ("ai_failure_causes", A.ai_failure_causes, Q.AI_FAILURE_CAUSES_SQL),
     ("ai_model_summary", A.ai_model_summary, Q.AI_MODEL_SUMMARY_SQL),
     ("ai_time_model", A.ai_time_model, Q.AI_TIME_MODEL_SQL),
 ]

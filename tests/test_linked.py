@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pytest
 
 from radlog.operators import linked_sql as Q
+from radlog.operators.linked import first_lines, study_accessions
+from radlog.operators.results import parse_stats, stats_files, wide_rows
+from radlog.operators.sequence import with_sum_before
+from radlog.operators.store import store_events_raw
 from radlog.plans import linked as J
+from radlog.plans.series_logs import study_accession_pairs
+from radlog.sources.tables import processed_files, server_lines
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -30,6 +38,7 @@ CASES = [
     ("unprocessed_accessions", J.unprocessed_accessions, Q.UNPROCESSED_ACCESSIONS_SQL),
     ("enriched_store_events", J.enriched_store_events, Q.ENRICHED_STORE_EVENTS_SQL),
     ("receiver_tree_series_diff", J.receiver_tree_series_diff, Q.RECEIVER_TREE_SERIES_DIFF_SQL),
+    ("accession_per_study", J.accession_per_study, Q.ACCESSION_PER_STUDY_SQL),
     ("receiver_node_load", J.receiver_node_load, Q.RECEIVER_NODE_LOAD_SQL),
 ]
 
@@ -41,6 +50,43 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("name,job,sql", [("order_status", J.order_status, Q.ORDER_STATUS_SQL),
+                                          ("described_results", J.described_results, Q.DESCRIBED_RESULTS_SQL)])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reports_with_results_match_reference_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    parsed, _ = parse_stats(stats_files(processed_files(spark, folder)))
+    views = {"stats_rows": wide_rows(parsed, ["label", "volume_ml", "mean_hu"]).toPandas(),
+             "study_pairs": study_accession_pairs(spark, folder).toPandas()}
+    assert assert_same_rows(job(spark, folder), folder, sql, views=views) > 0
+
+
+@pytest.mark.parametrize("reduced", [study_accessions, first_lines])
+def test_events_are_reduced_without_sorting_them(spark, small, reduced):
+    plan = reduced(store_events_raw(server_lines(spark, small)))._jdf.queryExecution().executedPlan().toString()
+    nearest_to_scan = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in nearest_to_scan, plan
+
+
+def test_running_total_orders_no_whole_table_in_one_task(spark, small):
+    plan = J.running_instance_total(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "SinglePartition" not in plan, plan
+
+
+def test_sum_before_each_row_over_many_ranges(spark):
+    values = spark.range(1000).selectExpr("id * 7919 % 1000 as place", "id % 13 as amount").repartition(7)
+    before = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    old = {key: spark.conf.get(key) for key in before}
+    for key, setting in before.items():
+        spark.conf.set(key, setting)
+    rows = with_sum_before(values, "place", "amount", "earlier").orderBy("place").collect()
+    for key, setting in old.items():
+        spark.conf.set(key, setting)
+    assert [r.earlier for r in rows] == list(accumulate((r.amount for r in rows[:-1]), initial=0))
+    empty = spark.createDataFrame([], "place long, amount long")
+    assert with_sum_before(empty, "place", "amount", "earlier").count() == 0
+
+
 def _union_find_components(edges):
     parent = {}
 
