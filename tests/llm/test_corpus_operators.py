@@ -233,6 +233,22 @@ def test_conversations_follow_replies(spark):
         (1, 1, None), (2, 1, 1), (3, 1, 2), (4, 1, 3), (5, 1, None), (6, 1, None)}
 
 
+def test_places_in_conversations_match_a_walk_up_the_links(spark):
+    # Made-up mail for the test: each message quotes only its parent; the last ones repeat and quote each other.
+    rng = random.Random(11)
+    parents = {i: rng.choice([None, *range(max(1, i - 4), i)]) if i > 1 else None for i in range(1, 120)}
+    rows = [(i, "t", "a", f"text {i}" + (f"\n> text {p}" if p else "")) for i, p in parents.items()]
+    rows += [(i, "u", "a", "+1\n> +1") for i in (500, 501, 502)] + [(503, "u", "b", "Fine\n> +1"), (None, "t", "b", "Lost id\n> text 7")]
+
+    def place(i):
+        return (i, 0) if not parents[i] else (place(parents[i])[0], place(parents[i])[1] + 1)
+
+    expected = {(i, *place(i)) for i in parents} | {(500, 500, 0), (501, 500, 1), (502, 500, 1), (503, 500, 1)}
+    expected.add((None, place(7)[0], place(7)[1] + 1))
+    found = quotes.link_replies(spark.createDataFrame(rows, "message_id long, thread string, role string, text string"))
+    assert {(r.message_id, r.conversation_id, r.depth) for r in found.collect()} == expected
+
+
 def test_parts_of_a_message_find_it(spark):
     # Made-up mail for the test.
     rows = [(1, "t", "a", "Hello all"), (2, "t", "a", "Hello all\n\nOne plan is\nthis.\n\nAnother is that.\nWhich one?"),
