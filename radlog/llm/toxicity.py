@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Words are mapped to classes: insult, threat, target, negation and reported
-speech.  A small transducer reads the classes of one clause and weighs what it
-matches: an insult counts more beside a target, a threat needs a target, and
-negation or reported speech before them takes most of the weight away.  A
-document's score is the chance of the label given the sum over its clauses.
+speech.  Small transducers each rewrite classes by what stands before them: an
+insult beside a target counts more, a threat needs a target after it, and
+negation or reported speech before either takes most of the weight away.  They
+are composed into two, one for each reading direction.  A document's score is
+the chance of the label given the sum over its clauses.
 
 Insults are learned from labelled documents as words and word beginnings whose
 log-odds for the label are high; a short list of common insults is added.
@@ -16,7 +17,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,13 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlog.llm.corpus import documents, read_corpus_table
+from radlog.llm.corpus import documents, materialize, read_corpus_table
 
 TOXIC_FROM = 0.7
 # The lexicon is learned from at most this many labelled documents.
 LABELLED_ROWS = 20_000
-# At most this many learned words and beginnings, the most telling ones first.
-LEXICON_ENTRIES = 5_000
 # Least log-likelihood ratio of a learned entry; chance associations stay far below.
 LEAST_EVIDENCE = 30.0
 # Largest weight of a match: one insult alone leaves a document below the threshold.
@@ -46,26 +45,68 @@ NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais ne
 REPORTS = ("said says wrote writes called reported quoted sagte schrieb nannte "
            "dit disait écrit appelé dijo escribió llamó").split()
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
-
-# (state, class) -> (next state, share of the class weight that is put out).
-# "calm" is the start; "aimed" follows a target, "denied" a negation, "told" reported speech.
-TRANSITIONS = {
-    ("calm", INSULT): ("calm", 1.0), ("aimed", INSULT): ("aimed", 1.5),
-    ("denied", INSULT): ("calm", 0.3), ("told", INSULT): ("told", 0.4),
-    ("calm", THREAT): ("threatening", 0.0), ("aimed", THREAT): ("threatening", 0.0),
-    ("denied", THREAT): ("calm", 0.0), ("told", THREAT): ("told", 0.0),
-    ("threatening", TARGET): ("aimed", 1.0), ("threatening", INSULT): ("aimed", 1.5),
-    ("calm", TARGET): ("aimed", 0.0), ("denied", TARGET): ("denied", 0.0),
-    ("calm", NEGATION): ("denied", 0.0), ("aimed", NEGATION): ("denied", 0.0),
-    ("calm", REPORT): ("told", 0.0), ("aimed", REPORT): ("told", 0.0), ("denied", REPORT): ("told", 0.0),
-}
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = "other", "insult", "threat", "target", "negation", "report"
+AIMED_INSULT, AIMED_THREAT, DENIED_INSULT, TOLD_INSULT = "aimed insult", "aimed threat", "denied insult", "told insult"
+# Share of a word's weight that counts, by its class in the end.
+SHARES = {INSULT: 1.0, AIMED_INSULT: 1.5, DENIED_INSULT: 0.3, TOLD_INSULT: 0.4, AIMED_THREAT: 1.0}
 THREAT_WEIGHT = 1.0
 # A negation or a target reaches this many words; reported speech holds to the clause's end.
 REACH = 3
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+# A colon ends no clause, as it often stands between a reporting verb and what was said.
+CLAUSE_END = re.compile(r"[.!?;\n]")
+
+
+class Transducer(NamedTuple):
+    """Rewrites a sequence of classes: ``steps`` maps (state, class) to (next state, new class)."""
+
+    start: Hashable
+    steps: dict[tuple[Hashable, str], tuple[Hashable, str]]
+
+    def rewrite(self, classes: Iterable[str]) -> list[str]:
+        state, found = self.start, []
+        for kind in classes:
+            state, kind = self.steps[state, kind]
+            found.append(kind)
+        return found
+
+
+def after(triggers: set[str], changes: dict[str, str], reach: int | None = REACH) -> Transducer:
+    """Applies ``changes`` to the ``reach`` classes after a trigger, or to all after it.  A state is what is left of the reach."""
+    kinds = {OTHER, THREAT, TARGET, NEGATION, REPORT, *SHARES}
+    steps = {}
+    for left in range((reach or 1) + 1):
+        for kind in kinds:
+            passed = left if reach is None else max(left - 1, 0)
+            steps[left, kind] = ((reach or 1) if kind in triggers else passed, changes.get(kind, kind) if left else kind)
+    return Transducer(0, steps)
+
+
+def compose(first: Transducer, *others: Transducer) -> Transducer:
+    """One transducer that does what the given ones do one after the other."""
+    if not others:
+        return first
+    second = compose(*others)
+    start = (first.start, second.start)
+    steps, reached = {}, [start]
+    for state in reached:  # grows
+        for kind in {k for _, k in first.steps}:
+            left, between = first.steps[state[0], kind]
+            right, out = second.steps[state[1], between]
+            steps[state, kind] = ((left, right), out)
+            if (left, right) not in reached:
+                reached.append((left, right))
+    return Transducer(start, steps)
+
+
+# Read from the end of a clause: what stands before a target.
+BACKWARDS = compose(after({TARGET}, {INSULT: AIMED_INSULT}), after({TARGET, INSULT, AIMED_INSULT}, {THREAT: AIMED_THREAT}))
+# Read from the start: what stands after a target, a negation or a reporting verb.
+FORWARDS = compose(
+    after({TARGET}, {INSULT: AIMED_INSULT}),
+    after({NEGATION}, {INSULT: DENIED_INSULT, AIMED_INSULT: DENIED_INSULT, AIMED_THREAT: OTHER}),
+    after({REPORT}, {INSULT: TOLD_INSULT, AIMED_INSULT: TOLD_INSULT, AIMED_THREAT: OTHER}, reach=None))
 
 
 class Lexicon(NamedTuple):
@@ -81,46 +122,41 @@ class Lexicon(NamedTuple):
 
 
 class Grammar:
-    """The clause transducer with its lexicon; ``classes`` remembers looked-up words."""
+    """The composed transducers with a lexicon; remembers which short tokens can match."""
 
-    REMEMBERED = 300_000
+    REMEMBERED, REMEMBERED_LENGTH = 300_000, 40
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
-        self.fixed = {w: (c, 0.0) for ws, c in ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT))
-                      for w in ws}
-        self.fixed |= {w: (THREAT, 0.0) for w in THREATS}
-        self.insults: dict[str, float] = {}
-
-    def insult(self, token: str) -> float:
-        """Largest insult weight of the words in a blank-free token."""
-        found = max((self.lexicon.weight(w) for w in WORD.findall(token)), default=0.0)
-        self.insults[token] = found
+        self.fixed = {w: c for ws, c in ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT), (THREATS, THREAT)) for w in ws}
+        self.matching: dict[str, bool] = {}
+
+    def matches(self, token: str) -> bool:
+        """Whether a blank-free token holds an insult or a threat."""
+        found = self.matching.get(token)
+        if found is None:
+            found = any(self.lexicon.weight(w) or self.fixed.get(w) == THREAT for w in WORD.findall(token))
+            if len(token) <= self.REMEMBERED_LENGTH:
+                if len(self.matching) >= self.REMEMBERED:
+                    self.matching.clear()
+                self.matching[token] = found
         return found
 
     def clause(self, text: str) -> float:
-        """Weight that the transducer puts out for one clause."""
-        state, since, total = "calm", 0, 0.0
-        for word in WORD.findall(text):
-            since += 1
-            if since > REACH and state in ("denied", "aimed", "threatening"):
-                state = "calm"
-            weight = self.lexicon.weight(word)
-            kind = INSULT if weight else self.fixed.get(word, (None,))[0]
-            if (state, kind) in TRANSITIONS:
-                state, share = TRANSITIONS[state, kind]
-                total += share * (weight or THREAT_WEIGHT)
-                since = 0
-        return total
+        """Weight of what the transducers match in one clause."""
+        words = WORD.findall(text)
+        weights = [self.lexicon.weight(w) for w in words]
+        classes = [INSULT if weight else self.fixed.get(w, OTHER) for w, weight in zip(words, weights)]
+        if INSULT not in classes and THREAT not in classes:
+            return 0.0
+        classes = FORWARDS.rewrite(reversed(BACKWARDS.rewrite(reversed(classes))))
+        return sum(SHARES.get(kind, 0.0) * (weight or THREAT_WEIGHT) for kind, weight in zip(classes, weights))
 
     def score(self, text: str | None) -> float:
         """Chance from 0 to 1 that ``text`` is toxic."""
         text = (text or "").lower()
-        if len(self.insults) > self.REMEMBERED:
-            self.insults.clear()
-        known, tokens = self.insults, set(text.split())
         total = 0.0
-        if any([known[t] if t in known else self.insult(t) for t in tokens]) or not tokens.isdisjoint(THREATS):
+        if any(map(self.matches, set(text.split()))):
             total = sum(map(self.clause, CLAUSE_END.split(text)))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.lexicon.prior + total))))
 
@@ -168,29 +204,31 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
 
     single = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
               .mapInArrow(signed, "signature long, text string, toxic int").dropDuplicates(["signature", "toxic"]))
-    counts = (single.select("text", "toxic").mapInArrow(counted, "feature string, toxic long, clean long")
+    counts = materialize(single.select("text", "toxic").mapInArrow(counted, "feature string, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic >= 3 or feature = ''")
-              .orderBy(F.col("feature") != "", F.expr("toxic / (clean + 1)").desc(), "feature")
-              .limit(LEXICON_ENTRIES).collect())
-    return _lexicon({r.feature: (r.toxic, r.clean) for r in counts})
+              .where("toxic >= 3 or feature = ''"))
+    totals = counts.where("feature = ''").first()
+    toxic, clean = (totals.toxic, totals.clean) if totals else (0, 0)
+    share = toxic / max(toxic + clean, 1)
+    telling = counts.where("feature != ''").where(_evidence(share) >= LEAST_EVIDENCE)
+    return _lexicon({r.feature: (r.toxic, r.clean) for r in telling.collect()}, toxic, clean)
 
 
-def _lexicon(counts: dict[str, tuple[int, int]]) -> Lexicon:
-    toxic, clean = counts.pop("", (0, 0))
+def _lexicon(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> Lexicon:
     words, beginnings = dict.fromkeys(INSULTS, LARGEST_WEIGHT), {}
     for feature, (t, c) in counts.items():
         weight = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
-        if weight > 2 and _evidence(t, c, toxic, clean) >= LEAST_EVIDENCE:
+        if weight > 2:
             target = beginnings if feature.endswith("*") else words
             target[feature.rstrip("*")] = min(weight, LARGEST_WEIGHT)
     return Lexicon(words, beginnings, math.log((toxic + 1) / (clean + 9)))
 
 
-def _evidence(t: int, c: int, toxic: int, clean: int) -> float:
-    """Log-likelihood ratio of a feature's counts against independence of the label."""
-    share = toxic / (toxic + clean)
-    return 2 * sum(n * math.log(n / ((t + c) * s)) for n, s in ((t, share), (c, 1 - share)) if n)
+def _evidence(share: float) -> Column:
+    """Log-likelihood ratio of a feature's counts against independence of the label, which ``share`` of the texts have."""
+    n = F.col("toxic") + F.col("clean")
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * F.lit(s)))).otherwise(0.0) for c, s in (("toxic", share), ("clean", 1 - share))]
+    return 2 * (parts[0] + parts[1])
 
 
 def score_documents(docs: DataFrame, lexicon: Lexicon, keep: Iterable[str] = ("doc_id",)) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -187,6 +188,27 @@ def test_toxicity_learns_unknown_words(spark):
     assert grammar.score("You are an idiot and a moron.") > 0.7 > grammar.score("They said idiot.") > grammar.score(None)
 
 
+def test_clauses_are_scored_by_target_negation_and_report():
+    grammar = toxicity.Grammar(toxicity.Lexicon({"idiot": 2.0}, {}, 0.0))
+    weights = {"idiot": 2.0, "you idiot": 3.0, "idiot, you": 3.0, "you are the biggest idiot": 2.0, "you are no idiot": 0.6,
+               "He said: you idiot": 0.8, "He said so. You idiot": 3.0, "(kill you)": 1.0, "kill time": 0.0, "never kill them": 0.0,
+               "kill the idiot": 3.0, "she wrote that they would kill him": 0.0, "": 0.0, None: 0.0}
+    for text, weight in weights.items():
+        assert math.isclose(grammar.score(text), 1 / (1 + math.exp(-weight))), text
+
+
+def test_composed_transducers_equal_one_after_the_other():
+    rng = random.Random(5)
+    single = [toxicity.after({"target"}, {"insult": "aimed insult"}), toxicity.after({"negation"}, {"aimed insult": "denied insult"}, 2),
+              toxicity.after({"report"}, {"insult": "told insult"}, None)]
+    for _ in range(200):
+        classes = rng.choices(["other", "insult", "target", "negation", "report", "threat"], k=rng.randint(0, 12))
+        expected = classes
+        for transducer in single:
+            expected = transducer.rewrite(expected)
+        assert toxicity.compose(*single).rewrite(classes) == expected
+
+
 def test_license_places(docs):
     idf = license_scan.license_word_idf(docs)
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs, idf).collect()}
