@@ -14,6 +14,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import pyarrow as pa
 import sentencepiece
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from radlog.llm.corpus import documents
 
 MARK = "▁"
-# The table is emptied before a slice of texts once it holds more words than this.
-TABLE_WORDS = 400_000
+# The table is emptied before a slice of texts once its words and ids take more bytes than this.
+TABLE_BYTES = 64 << 20
 # Texts looked up together.
 SLICE_ROWS = 500
 
@@ -43,6 +44,7 @@ class WordTable:
                 raise ValueError("the vocabulary has pieces that cross a white-space marker")
         self.ids: dict[str, str] = {}
         self.changed: dict[str, str] = {}
+        self.bytes = 0
 
     def add(self, words: list[str]) -> None:
         """Segment ``words``; the encoder itself puts the marker before each."""
@@ -50,13 +52,16 @@ class WordTable:
         found = [ids if w else [self.pieces.piece_to_id(MARK)] for w, ids in zip(words, found)]
         decoded = self.pieces.decode(found, num_threads=1)
         self.changed.update((w, d) for w, d in zip(words, decoded) if w != d)
-        self.ids.update((w, ",".join(map(str, ids))) for w, ids in zip(words, found))
+        for word, ids in zip(words, found):
+            self.ids[word] = ",".join(map(str, ids))
+            self.bytes += getsizeof(word) + getsizeof(self.ids[word])
 
     def encode(self, texts: list[str]) -> list[tuple[str, str]]:
         """For each text its ids joined by commas, and the text decoded from them."""
-        if len(self.ids) > TABLE_WORDS:
+        if self.bytes > TABLE_BYTES:
             self.ids.clear()
             self.changed.clear()
+            self.bytes = 0
         split = [marked_words(t) if t else [] for t in texts]
         if new := set().union(*split).difference(self.ids):
             self.add(list(new))

@@ -119,6 +119,17 @@ def test_piece_ids_and_decoding(docs):
     assert _rows(piece_tokens.encode_documents(docs, model)) == expected
 
 
+def test_word_table_is_bounded_by_bytes(monkeypatch):
+    model = piece_tokens.read_model("piece_bpe_32k.model")
+    monkeypatch.setattr(piece_tokens, "TABLE_BYTES", 100_000)
+    table, rng = piece_tokens.WordTable(model), random.Random(9)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for _ in range(40):
+        text = "".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=2_000)))  # one word without spaces
+        assert table.encode([text]) == [(",".join(map(str, library.encode(text))), library.decode(library.encode(text)))]
+        assert sum(map(len, table.ids)) < 60_000
+
+
 def test_trie_counts_match_word_by_word_segmentation():
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.5, "aba": -9.0, "ba": -3.5}
     trie = trie_tokens.ScoreTrie(scores)
