@@ -33,3 +33,9 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     n = assert_same_rows(job(spark, folder), folder, sql)
     if name in ("store_events", "transfer_report"):
         assert n > 0
+
+
+def test_copies_are_removed_after_the_shuffle(spark, small):
+    # Before it, a task would hold all events of its split to find copies that are rare.
+    plan = R.store_events(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
