@@ -31,6 +31,8 @@ from radlog.sources.tables import ai_lines, server_lines, study_keys
 
 # The collection instant that separates the first batch from the second in the bundled jobs.
 SECOND_BATCH_FROM = dt.datetime(2026, 4, 16, 0, 0, 0)
+# Lines of one log file that a single task writes at most.
+BLOCK_LINES = 1 << 20
 
 
 def _before(df: DataFrame, t: dt.datetime) -> DataFrame:
@@ -76,10 +78,11 @@ def merge_store_events(spark: SparkSession, lines: DataFrame, root: str, batch:
     events = S.store_events(lines).select(*S.EVENT_COLUMNS)
     files = lines.select("log_file").distinct()
     existing = read_parts(spark, root, _EVENT_SCHEMA).select("log_file", "line_no").join(files, "log_file", "left_semi")
-    # Ranges of (file, line): a large file is written by several tasks, and each
-    # task writes into few file folders.
+    # Blocks of a file's lines: a large file is written by several tasks, and each
+    # task writes into few file folders.  Ranges would need all events twice, as
+    # their bounds are found by a run of their own.
     new = (events.join(existing, ["log_file", "line_no"], "left_anti")
-           .repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "line_no"))
+           .repartition("log_file", F.floor(F.col("line_no") / F.lit(BLOCK_LINES))).sortWithinPartitions("log_file", "line_no"))
     return P.publish(spark, new, target, partition_by=["log_file"])
 
 
