@@ -35,7 +35,8 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
         assert n > 0
 
 
-def test_copies_are_removed_after_the_shuffle(spark, small):
+@pytest.mark.parametrize("job", [R.store_events, R.approx_instances_per_study])
+def test_copies_are_removed_after_the_shuffle(spark, small, job):
     # Before it, a task would hold all events of its split to find copies that are rare.
-    plan = R.store_events(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
