@@ -8,7 +8,9 @@ often it occurs.
    the next pass by a bit table of fixed size; a rare word that it lets
    through costs time and changes nothing.
 2. Each task builds transducers from the sorted phrases of its texts, one for
-   each range of phrases.  Equal beginnings share their states.
+   each range of phrases.  Equal beginnings share their states.  Pairs of words
+   come first; longer phrases are read only where each pair in them is frequent,
+   as no phrase occurs more often than its pairs.
 3. The transducers of a range are united and their counts added.  A phrase
    that begins a bound between ranges has a part of its count in each, and
    these parts are added last, so no word or phrase is too common for a task.
@@ -27,7 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radlog.llm.corpus import materialize, read_corpus_table
@@ -37,8 +39,10 @@ LEAST_COUNT = 100
 TOP = 2000
 NO_LANGUAGE = "und"
 
-# Bits of the table of words that may be part of a frequent phrase.
+# Bits of a table of words, or pairs of words, that may be part of a frequent phrase.
 SIEVE_BITS = 1 << 25
+# Factor of the first word's checksum in that of a pair.
+PAIR_FACTOR = 31
 BITMAP_BITS = 1 << 15
 # Words from which a task builds transducers at once, and phrases in a range of them.
 SHARD_WORDS = 2_000_000
@@ -112,10 +116,13 @@ def _counted_words(batches: Iterator[pa.RecordBatch], sample_every: int) -> Iter
     yield rows()
 
 
-def _sieve(words: DataFrame) -> np.ndarray:
-    """Bits that are set at the checksums of ``words`` (``lang, phrase``)."""
-    cell = F.crc32(F.concat("lang", F.lit(" "), "phrase").cast("binary")) % SIEVE_BITS
-    bitmaps = words.select(cell.alias("cell")).groupBy(F.floor(F.col("cell") / BITMAP_BITS).alias("number")).agg(
+def _checksum(word: Column) -> Column:
+    return F.crc32(F.concat("lang", F.lit(" "), word).cast("binary"))
+
+
+def _sieve(phrases: DataFrame, checksum: Column) -> np.ndarray:
+    """Bits that are set at the ``checksum`` of each of ``phrases``."""
+    bitmaps = phrases.select((checksum % SIEVE_BITS).alias("cell")).groupBy(F.floor(F.col("cell") / BITMAP_BITS).alias("number")).agg(
         F.bitmap_construct_agg(F.col("cell") % BITMAP_BITS).alias("bits"))
     sieve = np.zeros((SIEVE_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for number, bits in bitmaps.collect():
@@ -123,19 +130,26 @@ def _sieve(words: DataFrame) -> np.ndarray:
     return sieve.ravel()
 
 
+def _passes(sieve: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+    cells = checksums % SIEVE_BITS
+    return (sieve[cells >> 3] >> (cells & 7) & 1).astype(bool)
+
+
 class _Shard(dict):
     """Numbers of the words of one language in a shard, and its texts as such numbers; 0 is a break."""
 
     def __init__(self, lang: str, sieve: np.ndarray):
         self.lang, self.sieve, self.start = lang, sieve, zlib.crc32(f"{lang} ".encode())
-        self.words, self.texts = [BREAK], [np.zeros(1, np.int32)]
+        self.words, self.checksums, self.texts = [BREAK], [0], [np.zeros(1, np.int32)]
         self[BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
-        cell = zlib.crc32(word, self.start) % SIEVE_BITS
+        checksum = zlib.crc32(word, self.start)
+        cell = checksum % SIEVE_BITS
         number = len(self.words) if self.sieve[cell >> 3] >> (cell & 7) & 1 else 0
         if number:
             self.words.append(word)
+            self.checksums.append(checksum)
         self[word] = number
         return number
 
@@ -144,17 +158,26 @@ class _Shard(dict):
         self.texts += [*parts, np.zeros(1, np.int32)]
         return sum(map(len, parts))
 
-    def transducers(self, bounds: list[Phrase]) -> Iterator[tuple[int, CountTransducer]]:
-        """A transducer for each range between ``bounds`` that holds any phrase of the shard."""
+    def transducers(self, bounds: list[Phrase], pairs: np.ndarray | None) -> Iterator[tuple[int, CountTransducer]]:
+        """A transducer for each range between ``bounds`` that holds any phrase of the shard.
+
+        It reads pairs of words, or with the sieve of frequent ``pairs`` longer phrases made of them.
+        """
         order = np.array(sorted(range(1, len(self.words)), key=self.words.__getitem__), np.int64)
         words = [BREAK, *[self.words[i] for i in order]]
         rank = np.zeros(len(words), np.int32)
         rank[order] = np.arange(1, len(words))
-        ids = np.concatenate([rank[np.concatenate(self.texts)], np.zeros(LONGEST, np.int32)])
-        starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        ids = np.concatenate(self.texts)
+        paired = (ids[:-1] > 0) & (ids[1:] > 0)
+        if pairs is not None:
+            checksums = np.array(self.checksums, np.int64)[ids]
+            paired &= _passes(pairs, PAIR_FACTOR * checksums[:-1] + checksums[1:])
+        ids = np.concatenate([rank[ids], np.zeros(LONGEST, np.int32)])
+        paired = np.concatenate([paired, np.zeros(LONGEST, bool)])
+        starts = np.flatnonzero(paired if pairs is None else paired[:-1] & paired[1:])
         columns = [ids[starts], ids[starts + 1]]
-        for k in range(2, LONGEST):
-            columns.append(np.where(columns[-1] > 0, ids[starts + k], 0))
+        for k in range(2, 2 if pairs is None else LONGEST):
+            columns.append(np.where((columns[-1] > 0) & paired[starts + k - 1], ids[starts + k], 0))
         in_order = np.lexsort(columns[::-1])
         columns = [c[in_order] for c in columns]
 
@@ -197,7 +220,7 @@ def _union(parts: list[CountTransducer]) -> CountTransducer:
     number = {w: i for i, w in enumerate(words)}
     numbers = [np.array([number[w] for w in p.words], np.int64) for p in parts]
     above, levels = [np.zeros(1, np.int64)] * len(parts), []
-    for depth in range(LONGEST):
+    for depth in range(len(parts[0].levels)):
         arcs = [p.levels[depth] for p in parts]
         keys = [a[parent] * len(words) + n[word] for a, n, (parent, word, _) in zip(above, numbers, arcs)]
         states, merged = np.unique(np.concatenate(keys), return_inverse=True)
@@ -235,12 +258,12 @@ def _path(transducer: CountTransducer, phrase: Phrase) -> Iterator[int]:
 
 
 def _frequent(transducer: CountTransducer, bounds: list[Phrase], least: int) -> Iterator[tuple[bytes, int]]:
-    """Phrases of two words or more that occur ``least`` times, and those that begin one of the ``bounds``."""
+    """Pairs, or longer phrases if it reads any, that occur ``least`` times, and those that begin one of the ``bounds``."""
     chosen = [set(np.flatnonzero(counts >= least).tolist()) for _, _, counts in transducer.levels]
     for bound in bounds:
         for depth, state in enumerate(_path(transducer, bound)):
             chosen[depth].add(state)
-    for depth in range(1, LONGEST):
+    for depth in range(min(2, len(chosen) - 1), len(chosen)):
         for state in chosen[depth]:
             phrase, at = [], state
             for parents, words, _ in transducer.levels[depth::-1]:
@@ -262,7 +285,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT,
                           .groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "sample").agg(F.sum("n").alias("n")))
     words = counted.where("not sample").drop("sample")
     frequent = words.where(F.col("n") >= least)
-    sieve = _sieve(frequent)
+    sieve = _sieve(frequent, _checksum(F.col("phrase")))
     # One bound for each range comes back.
     bounds: dict[str, list[Phrase]] = defaultdict(list)
     ordered = counted.where("sample and phrase != ''").orderBy("lang", "phrase")
@@ -272,13 +295,13 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT,
     for found in bounds.values():
         found.sort()
 
-    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def built(batches: Iterator[pa.RecordBatch], pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         shards: dict[str, _Shard] = {}
         size = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, shard in shards.items():
-                for number, part in shard.transducers(bounds.get(lang, [])):
+                for number, part in shard.transducers(bounds.get(lang, []), pairs):
                     yield pa.record_batch([pa.array([lang]), pa.array([number], pa.int32()), pa.array([b" ".join(part.words)]),
                                            pa.array([_packed(part)], pa.list_(pa.binary()))], ["lang", "range", "words", "states"])
 
@@ -300,11 +323,16 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT,
         return pa.table({"lang": pa.array([lang] * len(found), pa.string()), "phrase": pa.array([p for p, _ in found], pa.binary()),
                          "n": pa.array([n for _, n in found], pa.int64())})
 
-    phrases = (docs.mapInArrow(built, "lang string, range int, words binary, states array<binary>")
-               .groupBy("lang", "range").applyInArrow(united, "lang string, phrase binary, n long")
-               .groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= least))
-    return materialize(phrases.unionByName(frequent)), words.groupBy("lang").agg(F.sum("n").alias("total"))
+    def counted_phrases(pairs: np.ndarray | None = None) -> DataFrame:
+        return (docs.mapInArrow(partial(built, pairs=pairs), "lang string, range int, words binary, states array<binary>")
+                .groupBy("lang", "range").applyInArrow(united, "lang string, phrase binary, n long")
+                .groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= least))
+
+    pairs = materialize(counted_phrases())
+    first, second = (_checksum(F.substring_index("phrase", " ", place)) for place in (1, -1))
+    longer = counted_phrases(_sieve(pairs, PAIR_FACTOR * first + second))
+    return materialize(longer.unionByName(pairs).unionByName(frequent)), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP,

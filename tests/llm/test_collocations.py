@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from radlog.llm import collocations
@@ -56,3 +58,20 @@ def test_large_products_are_exact(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_of_rare_pairs_are_not_shuffled():
+    # Each word is frequent; of the pairs only "a b" and "b c" are.
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(200)]
+    text = " ".join(rng.choice(words) for _ in range(5000)) + " . a b c" * 20
+    number = {w: zlib.crc32(w.encode(), zlib.crc32(b"en ")) for w in ("a", "b", "c")}
+    pairs = np.zeros(collocations.SIEVE_BITS // 8, np.uint8)
+    for first, second in ("ab", "bc"):
+        cell = (collocations.PAIR_FACTOR * number[first] + number[second]) % collocations.SIEVE_BITS
+        pairs[cell >> 3] |= 1 << (cell & 7)
+    shard = collocations._Shard("en", np.full(collocations.SIEVE_BITS // 8, 255, np.uint8))
+    shard.add(text.encode())
+    (_, found), = shard.transducers([], pairs)
+    assert found.words == [b"a", b"b", b"c"]
+    assert [counts.tolist() for _, _, counts in found.levels] == [[20], [20], [20], [], []]
