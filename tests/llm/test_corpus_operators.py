@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -88,6 +89,25 @@ def test_difference_cover_meets_every_offset(cover):
     assert {(a - b) % cover.period for a in cover.members for b in cover.members} == set(range(cover.period))
 
 
+def test_keys_of_a_block_are_sent_once_at_the_cost_of_sorting():
+    keys = np.random.default_rng(3).integers(0, 2 ** 64, 1_500_000, dtype=np.uint64)
+    keys[-200_000:] = keys[:200_000]
+
+    def seconds(work):
+        taken = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            taken.append(time.process_time() - start)
+        return min(taken)
+
+    rows = substring_dedup._key_rows(0, np.split(keys, [600_000]), False, 8)
+    sent = np.concatenate([substring_dedup._unpack(k.as_py(), 8) for k in rows.column("keys")])
+    assert np.array_equal(sent, np.sort(keys[:-200_000]))
+    sending = seconds(lambda: substring_dedup._key_rows(0, [keys], False, 8))
+    assert sending < 20 * seconds(lambda: np.sort(keys))
+
+
 def test_pipeline_cuts_passages_of_over_fifty_words(spark):
     rng = random.Random(12)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(3000)]
